@@ -1,0 +1,36 @@
+"""Every query against its DuckDB statement, on the small and the odd tables."""
+
+from __future__ import annotations
+
+import inspect
+from importlib import resources
+
+import pytest
+
+from cadastro import reports
+from tests.oracle import compare
+
+AS_OF = "2025-01-01"
+NAMES = sorted(
+    entry.name[:-4]
+    for entry in resources.files(reports).iterdir()
+    if entry.name.endswith(".sql") and hasattr(reports, entry.name[:-4])
+)
+
+
+def run(spark, name, tables_dir):
+    fn = getattr(reports, name)
+    if "as_of" in inspect.signature(fn).parameters:
+        return fn(spark, tables_dir, as_of=AS_OF)
+    return fn(spark, tables_dir)
+
+
+def test_every_statement_has_a_query():
+    assert len(NAMES) >= 23
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, data_dir, name, folder):
+    tables_dir = f"{data_dir}/{folder}"
+    assert compare(run(spark, name, tables_dir), tables_dir, reports.reference_sql(name)) is None
