@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = True) -> DataFrame:
+def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = False) -> DataFrame:
     """Left outer equi-join on ``key`` keeping one key column.
 
     Every base row is paired with every side row of equal key; a base row
     without a match gets nulls; side rows without a base row vanish.
 
-    With ``skew_safe`` the join is planned as an inner join plus an anti join
-    against the side's distinct keys. A left outer join cannot split a skewed
-    partition of its right side at run time, because every split would emit
-    its own unmatched rows; an inner join can split both sides, so adaptive
-    query execution breaks up a hot key however large it grows, and the
-    anti join only sees each side key once. The result is the same multiset.
+    Skew. Adaptive execution can split a hot key's partition on the base
+    (preserved) side of a left join, but not on the side table: every split
+    of that would emit its own unmatched rows. In the profile the side tables
+    are deduplicated staging tables, so one key holds at most its distinct
+    tuples there, while the multiplied rows build up on the base side, which
+    is splittable; the plain join is the default because it reads each input
+    once. With ``skew_safe`` the join is planned as an inner join (both sides
+    splittable) plus an anti join against the side's distinct keys, for side
+    tables whose rows per key are not bounded. That form reads the inputs
+    twice, because the two branches prune columns differently. Both give the
+    same multiset.
     """
     if not skew_safe:
         return base.join(side, key, "left")
@@ -33,7 +38,7 @@ def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = True
 
 
 def left_enrich(
-    base: DataFrame, sides: Iterable[DataFrame], key: str, skew_safe: bool = True
+    base: DataFrame, sides: Iterable[DataFrame], key: str, skew_safe: bool = False
 ) -> DataFrame:
     """Left-join ``base`` to each of ``sides`` in turn on ``key``.
 

@@ -100,7 +100,7 @@ def orphan_records(customers: DataFrame, sources: dict[str, DataFrame]) -> DataF
     matched (a near miss)."""
     customer_codes = customers.select(c.CODIGO_CLIENTE).distinct()
     trimmed_codes = (
-        customers.select(strip_spaces(c.CODIGO_CLIENTE).alias("trimmed_code"))
+        customer_codes.select(strip_spaces(c.CODIGO_CLIENTE).alias("trimmed_code"))
         .distinct()
         .withColumn("trimmed_match", F.lit(True))
     )

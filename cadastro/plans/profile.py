@@ -18,7 +18,7 @@ def profile_from_staging(
     addresses: DataFrame,
     as_of: AsOf = None,
     row_filter: str = "birth_date",
-    skew_safe: bool = True,
+    skew_safe: bool = False,
 ) -> DataFrame:
     """Join the three staging tables into the eleven profile columns.
 
@@ -41,7 +41,7 @@ def customer_profile(
     as_of: AsOf = None,
     row_filter: str = "birth_date",
     mark_missing_flags: bool = False,
-    skew_safe: bool = True,
+    skew_safe: bool = False,
 ) -> DataFrame:
     """The profile from conformed customers, consents and addresses.
 
@@ -63,7 +63,7 @@ def customer_profile(
 
 
 def unencoded_profile(
-    customers: DataFrame, consents: DataFrame, addresses: DataFrame, skew_safe: bool = True
+    customers: DataFrame, consents: DataFrame, addresses: DataFrame, skew_safe: bool = False
 ) -> DataFrame:
     """The earlier draft of the profile: per input distinct rows with a code
     and every text null marked "-2", then the two left joins. Opt-ins stay

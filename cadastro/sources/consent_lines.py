@@ -7,7 +7,7 @@ with the same strict JSON rules as :func:`cadastro.sources.json_lines.read_conse
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro import columns as c
@@ -20,6 +20,7 @@ from cadastro.functions.json_records import (
     text_fields_schema,
     variant_fields_schema,
 )
+from cadastro.sources.tables import spread
 
 OUTCOME = "outcome"
 RECORD = "record"
@@ -36,11 +37,23 @@ __all__ = [
 ]
 
 
+def parse_once(lines: DataFrame, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``record``, evaluated exactly once per line.
+
+    The record is emitted through a generator: later filters on the record
+    cannot be pushed beneath it, which would otherwise copy the JSON parse
+    into every predicate that mentions a field.
+    """
+    passthrough = [F.col(name) for name in lines.columns]
+    return lines.select(F.inline(F.array(F.struct(*passthrough, parsed.alias(RECORD)))))
+
+
 def classify_lines(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
     """Add ``record`` (the fields as text) and ``outcome`` (blank, malformed
     or object) to every line, keeping all input columns."""
     record = parse_json_object(F.col(text_col), text_fields_schema(c.CONSENT_FIELDS, with_corrupt=True))
-    return lines.withColumn(RECORD, record).withColumn(OUTCOME, line_outcome(F.col(text_col), F.col(RECORD)))
+    parsed = parse_once(spread(lines), record)
+    return parsed.withColumn(OUTCOME, line_outcome(F.col(text_col), F.col(RECORD)))
 
 
 def consent_records(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
@@ -62,10 +75,9 @@ def consent_records(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
 def typed_consent_fields(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
     """The object lines, with each consent field parsed as VARIANT so that
     its JSON kind stays visible."""
-    parsed = parse_json_object(F.col(text_col), variant_fields_schema(c.CONSENT_FIELDS))
-    text_record = parse_json_object(F.col(text_col), text_fields_schema((), with_corrupt=True))
+    record = parse_json_object(F.col(text_col), variant_fields_schema(c.CONSENT_FIELDS))
+    parsed = parse_once(spread(lines.select(text_col)), record)
     return (
-        lines.select(F.col(text_col), parsed.alias(RECORD), line_outcome(F.col(text_col), text_record).alias(OUTCOME))
-        .where(F.col(OUTCOME) == LINE_OBJECT)
+        parsed.where(line_outcome(F.col(text_col), F.col(RECORD)) == LINE_OBJECT)
         .select(*[F.col(RECORD)[name].alias(name) for name in c.CONSENT_FIELDS])
     )
