@@ -1,20 +1,27 @@
 """Keep the customer profile current as consent files arrive.
 
+A streaming aggregation keeps, per customer code, the set of its distinct
+conformed consent tuples, and in update mode emits every code named in a
+micro-batch with its complete set. Each micro-batch then rebuilds the profile
+rows of just those codes and stores them as the codes' new rows.
+
 The profile store is a folder holding:
 
-* ``customers`` and ``addresses``: the customer and address staging tables,
-  written once when the store is created;
-* ``consents``: every consent record with a code received so far,
-  partitioned by ``batch_id``;
+* ``customers`` and ``addresses``: the staging tables, written once when the
+  store is created, partitioned by a hash bucket of the code and sorted by
+  code, so that a micro-batch reads only the buckets its codes fall in;
+* ``updates``: per micro-batch (``batch_id=N``), the codes it names with
+  their complete consent sets, as emitted by the stream;
 * ``profile``: profile rows partitioned by ``batch_id``. The initial build
   (batch -1) has every customer without consents; each micro-batch writes
-  the complete new rows of every code its files name;
-* ``settings``: the reference date fixed for the life of the store.
-
-A code's current rows are those of the latest batch that wrote it, so each
-micro-batch replaces the rows of the codes it names as a whole and leaves all
-others untouched; a batch costs work in proportion to its codes, not to the
-table. Writes overwrite only their own ``batch_id`` partition, so a batch
+  the complete new rows of the codes it names;
+* ``settings``: the reference date, the bucket count and the buckets that
+  hold staged rows, fixed for the store's life;
+* ``checkpoint``: the stream's progress and its per-code consent state.
+
+A code's current rows are those of the latest batch that wrote it. A batch
+costs work in proportion to its codes, not to the table or to the consent
+history. Writes replace only their own ``batch_id`` partition, so a batch
 replayed after a failure or restart writes the same rows again instead of
 adding them twice.
 """
@@ -24,27 +31,41 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cadastro import columns as c
 from cadastro.functions.dates import AsOf
 from cadastro.operators import cleaning as ops
 from cadastro.plans.profile import profile_from_staging
-from cadastro.plans.staging import clean_addresses, clean_consents, clean_customers
-from cadastro.streaming.consent_ingest import consent_line_stream, conformed_consents, TEXT_COLUMN
+from cadastro.plans.staging import clean_addresses, clean_customers
+from cadastro.streaming.consent_ingest import (
+    TEXT_COLUMN,
+    conformed_consents,
+    consent_line_stream,
+    disk_backed_state,
+)
 
 BATCH_ID = "batch_id"
+BUCKET = "bucket"
+TUPLES = "tuples"
 INITIAL_BATCH = -1
+DEFAULT_BUCKETS = 256
 
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    names = ("customers", "addresses", "consents", "profile", "settings", "checkpoint")
+    names = ("customers", "addresses", "updates", "profile", "settings", "checkpoint")
     return {name: f"{root}/{name}" for name in names}
 
 
+def code_bucket(code: Column, buckets: int) -> Column:
+    """Hash bucket of a customer code."""
+    return F.pmod(F.xxhash64(code), F.lit(buckets))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
     (
@@ -56,12 +77,25 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _stored_as_of(spark: SparkSession, root: str) -> dt.date | None:
+def _write_bucketed(df: DataFrame, path: str, buckets: int) -> None:
+    """One file per bucket folder, rows sorted by code for row-group skipping."""
+    (
+        df.withColumn(BUCKET, code_bucket(F.col(c.CODIGO_CLIENTE), buckets))
+        .repartition(BUCKET)
+        .sortWithinPartitions(BUCKET, c.CODIGO_CLIENTE)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def store_settings(spark: SparkSession, root: str) -> dict | None:
+    """The store's fixed settings, or None when the store is not complete."""
     try:
         row = spark.read.parquet(_paths(root)["settings"]).first()
     except AnalysisException:
         return None
-    return None if row is None else row["as_of"]
+    return None if row is None else row.asDict()
 
 
 def initialise_profile_store(
@@ -70,52 +104,97 @@ def initialise_profile_store(
     customers: DataFrame,
     addresses: DataFrame,
     as_of: AsOf = None,
-) -> dt.date:
-    """Create the store from conformed customers and addresses, unless it
-    already exists; return the store's reference date.
+    buckets: int = DEFAULT_BUCKETS,
+) -> dict:
+    """Create the store from conformed customers and addresses unless it
+    exists; return its settings.
 
-    The date is resolved once (today when ``as_of`` is None) and kept in the
-    store, so ages do not change between batches or across restarts.
+    The reference date is resolved once (today when ``as_of`` is None) and
+    kept in the store, so ages do not change between batches or restarts.
     """
-    stored = _stored_as_of(spark, root)
-    if stored is not None:
-        return stored
+    settings = store_settings(spark, root)
+    if settings is not None:
+        return settings
     paths = _paths(root)
     if as_of is None:
         resolved = spark.range(1).select(F.current_date().alias("d")).first()["d"]
     else:
         resolved = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    clean_customers(customers).write.mode("overwrite").parquet(paths["customers"])
-    clean_addresses(addresses).write.mode("overwrite").parquet(paths["addresses"])
+    _write_bucketed(clean_customers(customers), paths["customers"], buckets)
+    _write_bucketed(clean_addresses(addresses), paths["addresses"], buckets)
     staged_customers = spark.read.parquet(paths["customers"])
     staged_addresses = spark.read.parquet(paths["addresses"])
+    filled = {
+        name: sorted(row[0] for row in table.select(BUCKET).distinct().collect())
+        for name, table in (("customers", staged_customers), ("addresses", staged_addresses))
+    }
+    staged_customers, staged_addresses = staged_customers.drop(BUCKET), staged_addresses.drop(BUCKET)
     no_consents = spark.createDataFrame(
         [], "codigo_cliente string, flag_lgpd_call int, flag_lgpd_sms int, flag_lgpd_email int, flag_lgpd_push int"
     )
     initial = profile_from_staging(staged_customers, no_consents, staged_addresses, as_of=resolved)
     _write_batch(initial, paths["profile"], INITIAL_BATCH)
     # The settings table is written last: its presence marks a complete store.
-    spark.createDataFrame([(resolved,)], "as_of date").write.mode("overwrite").parquet(paths["settings"])
-    return resolved
+    settings = {
+        "as_of": resolved,
+        "buckets": buckets,
+        "customer_buckets": filled["customers"],
+        "address_buckets": filled["addresses"],
+    }
+    spark.createDataFrame(
+        [tuple(settings.values())], "as_of date, buckets int, customer_buckets array<int>, address_buckets array<int>"
+    ).write.mode("overwrite").parquet(paths["settings"])
+    return settings
+
+
+def consent_sets(lines: DataFrame, text_col: str = TEXT_COLUMN) -> DataFrame:
+    """Per code, the set of its distinct conformed consent tuples.
+
+    Run on a stream in update mode this keeps each set as state and emits the
+    codes of every micro-batch. Sets are bounded by the few values an opt-in
+    takes, and partial aggregation collapses a hot code's repeated lines
+    before the shuffle.
+    """
+    records = ops.drop_null_keys(conformed_consents(lines, text_col))
+    return records.groupBy(c.CODIGO_CLIENTE).agg(F.collect_set(F.struct(*c.FLAG_COLUMNS)).alias(TUPLES))
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int]) -> DataFrame:
+    """Rows of the given bucket folders only; no other folder is listed."""
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{BUCKET}={b}" for b in buckets])
 
 
-def apply_consent_batch(spark: SparkSession, root: str, lines: DataFrame, batch_id: int, as_of: dt.date,
-                        text_col: str = TEXT_COLUMN) -> None:
-    """Record one batch of consent lines and rewrite the rows of the codes it
-    names, from all consent records received up to and including it."""
+def apply_consent_sets(
+    spark: SparkSession, root: str, sets: DataFrame, batch_id: int, settings: dict, schemas: dict[str, StructType]
+) -> None:
+    """Rewrite the profile rows of the codes in ``sets`` (code, tuples).
+
+    The sets are first written to the store and read back, so the batch is
+    computed once and the rest of the work reads a small durable table.
+    """
     paths = _paths(root)
-    records = ops.drop_null_keys(conformed_consents(lines, text_col))
-    _write_batch(records, paths["consents"], batch_id)
-    try:
-        received = spark.read.parquet(paths["consents"])
-    except AnalysisException:
+    batch_path = f"{paths['updates']}/{BATCH_ID}={batch_id}"
+    sets.write.mode("overwrite").parquet(batch_path)
+    updates = spark.read.parquet(batch_path)
+    named = updates.select(c.CODIGO_CLIENTE)
+    bucket = code_bucket(F.col(c.CODIGO_CLIENTE), settings["buckets"])
+    touched = {row[0] for row in named.select(bucket).distinct().collect()}
+    if not touched:
         return
-    named = received.where(F.col(BATCH_ID) == batch_id).select(c.CODIGO_CLIENTE).distinct()
-    history = received.where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID)
-    customers = spark.read.parquet(paths["customers"]).join(named, c.CODIGO_CLIENTE, "left_semi")
-    addresses = spark.read.parquet(paths["addresses"]).join(named, c.CODIGO_CLIENTE, "left_semi")
-    consents = clean_consents(history.join(named, c.CODIGO_CLIENTE, "left_semi"))
-    rows = profile_from_staging(customers, consents, addresses, as_of=as_of)
+
+    def staged(name: str, filled: list[int]) -> DataFrame:
+        table = _read_buckets(spark, paths[name], schemas[name], sorted(touched.intersection(filled)))
+        return table.join(named, c.CODIGO_CLIENTE, "left_semi")
+
+    consents = ops.encode_flags(updates.select(c.CODIGO_CLIENTE, F.inline(TUPLES)))
+    rows = profile_from_staging(
+        staged("customers", settings["customer_buckets"]),
+        consents,
+        staged("addresses", settings["address_buckets"]),
+        as_of=settings["as_of"],
+    )
     _write_batch(rows, paths["profile"], batch_id)
 
 
@@ -140,22 +219,26 @@ def start_profile_stream(
     as_of: AsOf = None,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Create the store if needed and start applying arriving consent files.
 
     ``customers`` and ``addresses`` are conformed tables; they are staged
     once, when the store is created.
     """
-    fixed_as_of = initialise_profile_store(spark, root, customers, addresses, as_of)
+    settings = initialise_profile_store(spark, root, customers, addresses, as_of, buckets)
+    schemas = {"customers": clean_customers(customers).schema, "addresses": clean_addresses(addresses).schema}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_consent_batch(batch.sparkSession, root, batch, batch_id, fixed_as_of)
+        apply_consent_sets(batch.sparkSession, root, batch, batch_id, settings, schemas)
 
     writer = (
-        consent_line_stream(spark, input_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(each_batch)
+        consent_sets(consent_line_stream(spark, input_dir, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(each_batch)
         .option("checkpointLocation", _paths(root)["checkpoint"])
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with disk_backed_state(spark):
+        return writer.start()
