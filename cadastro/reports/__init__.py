@@ -17,8 +17,10 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastro import columns as c
-from cadastro.functions.dates import AsOf
+from cadastro.functions.dates import AsOf, age_in_years
+from cadastro.operators import cleaning as ops
 from cadastro.operators.conform import conform
+from cadastro.operators.enrichment import left_join
 from cadastro.plans import audits
 from cadastro.plans import profile as profiles
 from cadastro.plans import staging
@@ -221,3 +223,68 @@ def sink_parquet_legacy_dates(spark: SparkSession, tables_dir: str) -> DataFrame
     target = new_folder(spark, "customer-records-legacy")
     write_parquet_legacy_dates(read_table(spark, tables_dir, CUSTOMER_RECORDS), target)
     return spark.read.parquet(target)
+
+
+# Single operators over the raw extracts ----------------------------------------
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer master as stored, schema from the Parquet footer."""
+    return read_table(spark, tables_dir, CUSTOMER_RECORDS)
+
+
+def dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct conformed customer rows, nulls equal, before any filter."""
+    return ops.dedupe_rows(conform_customers(spark, tables_dir))
+
+
+def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed consent rows that carry a customer code (empty codes stay)."""
+    return ops.drop_null_keys(conform_consents(spark, tables_dir))
+
+
+def trim_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed addresses with city and state stripped of U+0020 padding."""
+    return ops.strip_text(conform_addresses(spark, tables_dir), c.ADDRESS_TEXT_COLUMNS)
+
+
+def encode_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed consents with each opt-in coded 1, 0 or null."""
+    return ops.encode_flags(conform_consents(spark, tables_dir))
+
+
+def derive_age(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Conformed customers with their age in 365-day years as of ``as_of``."""
+    return conform_customers(spark, tables_dir).withColumn(c.IDADE, age_in_years(c.DATA_NASCIMENTO, as_of))
+
+
+def fill_missing_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed addresses with null city and state marked "-2"."""
+    return ops.fill_missing_text(conform_addresses(spark, tables_dir), c.ADDRESS_TEXT_COLUMNS)
+
+
+def left_join_consents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer staging rows left-joined to consent staging rows by code."""
+    return left_join(clean_customers(spark, tables_dir), clean_consents(spark, tables_dir), c.CODIGO_CLIENTE)
+
+
+def left_join_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer-consent join left-joined to address staging rows."""
+    return left_join(left_join_consents(spark, tables_dir), clean_addresses(spark, tables_dir), c.CODIGO_CLIENTE)
+
+
+def fill_unmatched(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The joined profile before its row filter: ages derived, and nulls left
+    by the joins as -1 / "-1"."""
+    aged = left_join_addresses(spark, tables_dir).withColumn(c.IDADE, age_in_years(c.DATA_NASCIMENTO, as_of))
+    return ops.fill_unmatched(aged).select(*c.PROFILE_COLUMNS)
+
+
+def sink_parquet_overwrite(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Write the profile twice to one new folder under the shared checkpoint
+    folder, the second write replacing the first, and return it read back."""
+    target = new_folder(spark, "customer-profile")
+    profile = customer_profile(spark, tables_dir, as_of)
+    overwrite_parquet(profile, target)
+    overwrite_parquet(profile, target)
+    return spark.read.parquet(target)
