@@ -25,17 +25,18 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a fresh local
-    folder is made and registered as the checkpoint folder; on a cluster the
-    setting must point to shared storage.
+    Work that must survive the loss of an executor writes there. A local
+    session without the setting (tests, a laptop) gets a fresh local folder,
+    registered as its checkpoint folder; on a cluster the setting is required,
+    because a machine-local folder is not visible to the other machines.
     """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="cadastro-scratch-")
-    log.warning("%s is unset; using local folder %s (single machine only)", CHECKPOINT_SETTING, local)
+    log.warning("%s is unset; using local folder %s for this local session", CHECKPOINT_SETTING, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
