@@ -26,10 +26,10 @@ REASON = "reason"
 LINE_COLUMNS = (c.NM_ARQUIVO, c.NR_LINHA, c.DT_RECEB, c.TX_LINHA)
 
 
-def _line_reasons(lines: DataFrame) -> DataFrame:
-    """Each line with its reason to be quarantined, or null when it is fine
-    (or blank)."""
-    classified = classify_lines(lines.select(*LINE_COLUMNS))
+def _line_reasons(lines: DataFrame, keep: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
+    """Each line (columns ``keep``) with its reason to be quarantined, or null
+    when it is fine (or blank)."""
+    classified = classify_lines(lines.select(*keep))
     reason = (
         F.when(F.col(OUTCOME) == LINE_MALFORMED, F.lit(REASON_MALFORMED))
         .when((F.col(OUTCOME) == LINE_OBJECT) & F.col(RECORD)[c.V_ID_CLI].isNull(), F.lit(REASON_NO_CODE))
@@ -48,7 +48,7 @@ def consent_file_audit(lines: DataFrame) -> DataFrame:
     """Per received file: its lines counted by outcome, for accepting or
     rejecting the file. n_ok are the lines that give a consent record with a
     code."""
-    reasons = _line_reasons(lines)
+    reasons = _line_reasons(lines, (c.NM_ARQUIVO, c.DT_RECEB, c.TX_LINHA))
 
     def count_if(test):
         return F.count(F.when(test, F.lit(1))).cast("bigint")
@@ -214,3 +214,33 @@ def consent_field_types(lines: DataFrame) -> DataFrame:
     pairs = unpivot_columns(kinds, c.CONSENT_FIELDS, "field", "kind")
     counted = count_by(pairs, ["field", "kind"], "n_lines")
     return counted.withColumn("n_lines", F.col("n_lines").cast("bigint"))
+
+
+# Case-, accent- and composition-insensitive Unicode collation.
+CITY_MATCH_COLLATION = "UNICODE_CI_AI"
+
+
+def city_spelling_variants(addresses: DataFrame) -> DataFrame:
+    """Cities that the staging table still spells in several ways.
+
+    Staging strips only U+0020 padding, so tabs, line breaks, case and
+    composed versus decomposed accents keep one city apart. Spellings are
+    grouped by an accent- and case-insensitive collation after removing JSON
+    white space; per group with at least two spellings: the most frequent
+    spelling (ties to the larger text), the number of spellings, and rows.
+    Rows are counted per spelling first, with map-side combining, so the
+    collation only runs over distinct spellings.
+    """
+    per_spelling = addresses.groupBy(c.CIDADE).agg(F.count(F.lit(1)).alias("n"))
+    key = F.collate(F.btrim(F.col(c.CIDADE), F.lit(" \t\n\r")), CITY_MATCH_COLLATION)
+    groups = per_spelling.where(F.col(c.CIDADE).isNotNull()).groupBy(key.alias("city_key")).agg(
+        F.max(F.struct(F.col("n"), F.col(c.CIDADE))).alias("main"),
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sum("n").cast("bigint").alias(N_ROWS),
+    )
+    return groups.where(F.col("n_spellings") >= 2).select(
+        F.col("main")[c.CIDADE].alias(c.CIDADE),
+        "n_spellings",
+        N_ROWS,
+        F.col("main")["n"].alias("n_rows_main"),
+    )

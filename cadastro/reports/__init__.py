@@ -288,3 +288,9 @@ def sink_parquet_overwrite(spark: SparkSession, tables_dir: str, as_of: AsOf = N
     overwrite_parquet(profile, target)
     overwrite_parquet(profile, target)
     return spark.read.parquet(target)
+
+
+def address_city_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities the address staging table still spells in several ways (case,
+    accents, accent composition, tabs or line breaks), with row counts."""
+    return audits.city_spelling_variants(clean_addresses(spark, tables_dir))

@@ -90,3 +90,17 @@ def test_any_attribute_filter(spark):
     kept = values(ops.filter_rows(df, "any_attribute"), "codigo_cliente")
     assert sorted(kept) == ["born", "flag", "sex", "spaced"]
     assert values(ops.filter_rows(df, "birth_date"), "codigo_cliente") == ["born"]
+
+
+def test_city_spelling_variants_group_case_accents_and_composition(spark):
+    import unicodedata
+
+    from cadastro.plans.audits import city_spelling_variants
+
+    decomposed = unicodedata.normalize("NFD", "Pelotás")
+    rows = [("Pelotas",), ("Pelotas",), ("PELOTAS",), ("Pelotás",), (decomposed,), ("\tPelotas",),
+            ("Canoas",), ("Canoas",), ("-2",), ("",), ("\t",)]
+    df = spark.createDataFrame([("c",) + r for r in rows], "codigo_cliente string, cidade string")
+    got = sorted(tuple(r) for r in city_spelling_variants(df).collect())
+    # Empty and tab-only texts are one unmerged "empty" city; Canoas has one spelling.
+    assert got == [("\t", 2, 2, 1), ("Pelotas", 5, 6, 2)]
