@@ -15,11 +15,14 @@ The profile store is a folder holding:
 * ``profile``: profile rows partitioned by ``batch_id``. The initial build
   (batch -1) has every customer without consents; each micro-batch writes
   the complete new rows of the codes it names;
+* ``snapshots``: compacted copies of the whole profile, each named after
+  the last batch it includes (``upto=N``);
 * ``settings``: the reference date, the bucket count and the buckets that
   hold staged rows, fixed for the store's life;
 * ``checkpoint``: the stream's progress and its per-code consent state.
 
-A code's current rows are those of the latest batch that wrote it. A batch
+A code's current rows are those of the latest batch that wrote it, looking
+at the latest snapshot (as batch ``N``) and the batches after it. A batch
 costs work in proportion to its codes, not to the table or to the consent
 history. Writes replace only their own ``batch_id`` partition, so a batch
 replayed after a failure or restart writes the same rows again instead of
@@ -57,7 +60,7 @@ DEFAULT_BUCKETS = 256
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    names = ("customers", "addresses", "updates", "profile", "settings", "checkpoint")
+    names = ("customers", "addresses", "updates", "profile", "snapshots", "settings", "checkpoint")
     return {name: f"{root}/{name}" for name in names}
 
 
@@ -198,18 +201,61 @@ def apply_consent_sets(
     _write_batch(rows, paths["profile"], batch_id)
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Batch number of the newest complete snapshot, if any."""
+    try:
+        marks = spark.read.parquet(f"{_paths(root)['snapshots']}/_complete")
+    except AnalysisException:
+        return None
+    row = marks.agg(F.max("upto").alias("upto")).first()
+    return None if row is None else row["upto"]
+
+
 def current_profile(spark: SparkSession, root: str) -> DataFrame:
     """The profile as it stands: each code's rows from its latest batch.
 
-    The latest batch per code comes from an aggregation with map-side
-    combining; the semi join keeps the rows and lets adaptive execution
-    split a hot code's partition.
+    Reads the newest snapshot, standing for its last batch, plus the batches
+    written after it. The latest batch per code comes from an aggregation
+    with map-side combining; the semi join keeps the rows and lets adaptive
+    execution split a hot code's partition.
     """
-    rows = spark.read.parquet(_paths(root)["profile"])
+    paths = _paths(root)
+    rows = spark.read.parquet(paths["profile"])
+    upto = _latest_snapshot(spark, root)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{paths['snapshots']}/upto={upto}").withColumn(BATCH_ID, F.lit(upto))
+        rows = snapshot.unionByName(rows.where(F.col(BATCH_ID) > upto))
     latest = rows.groupBy(c.CODIGO_CLIENTE).agg(F.max(BATCH_ID).alias(BATCH_ID))
     return rows.join(latest, [c.CODIGO_CLIENTE, BATCH_ID], "left_semi").select(*c.PROFILE_COLUMNS)
 
 
+def compact_profile(spark: SparkSession, root: str) -> int | None:
+    """Write the current profile as a snapshot; return its last batch.
+
+    Later reads start from the snapshot instead of every batch since the
+    store began. Nothing is deleted: batches a snapshot covers stay for
+    audit until the operator's retention removes them. The snapshot covers
+    the batches visible when it starts; on storage where a batch partition
+    does not appear atomically, run it while the stream is stopped.
+    """
+    paths = _paths(root)
+    rows = spark.read.parquet(paths["profile"])
+    upto = rows.agg(F.max(BATCH_ID).alias("upto")).first()["upto"]
+    if upto is None or upto == _latest_snapshot(spark, root):
+        return upto
+    previous = _latest_snapshot(spark, root)
+    bounded = rows.where(F.col(BATCH_ID) <= upto)
+    if previous is not None:
+        snapshot = spark.read.parquet(f"{paths['snapshots']}/upto={previous}").withColumn(BATCH_ID, F.lit(previous))
+        bounded = snapshot.unionByName(bounded.where(F.col(BATCH_ID) > previous))
+    latest = bounded.groupBy(c.CODIGO_CLIENTE).agg(F.max(BATCH_ID).alias(BATCH_ID))
+    current = bounded.join(latest, [c.CODIGO_CLIENTE, BATCH_ID], "left_semi").select(*c.PROFILE_COLUMNS)
+    current.write.mode("overwrite").parquet(f"{paths['snapshots']}/upto={upto}")
+    # The mark is written last: a snapshot without it is ignored by readers.
+    spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{paths['snapshots']}/_complete")
+    return upto
+
+
 def start_profile_stream(
     spark: SparkSession,
     root: str,

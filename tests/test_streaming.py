@@ -15,7 +15,13 @@ from cadastro.plans.profile import customer_profile
 from cadastro.plans.staging import clean_consents
 from cadastro.sources.consent_lines import consent_records
 from cadastro.streaming.consent_ingest import start_consent_ingest
-from cadastro.streaming.profile_stream import apply_consent_sets, consent_sets, current_profile, start_profile_stream
+from cadastro.streaming.profile_stream import (
+    apply_consent_sets,
+    compact_profile,
+    consent_sets,
+    current_profile,
+    start_profile_stream,
+)
 from tests.test_golden import ADDRESSES, CUSTOMERS
 
 RELEASES = [
@@ -97,7 +103,13 @@ def test_profile_stream_replaces_rows_of_named_codes(spark, scratch, conformed):
         query.awaitTermination()
         expected = batch_profile(spark, received, customers, addresses)
         assert rows_of(current_profile(spark, root)) == rows_of(expected)
+        if number == 1:
+            # Compacting mid-stream changes nothing that readers see.
+            assert compact_profile(spark, root) == 1
+            assert rows_of(current_profile(spark, root)) == rows_of(expected)
     assert all(row[7:] == (-1, -1, -1, -1) for row in initial)
+    assert compact_profile(spark, root) == 2
+    assert rows_of(current_profile(spark, root)) == rows_of(batch_profile(spark, received, customers, addresses))
     assert len([r for r in initial if r[0] == "c08"]) == 2
 
 
