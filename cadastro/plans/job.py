@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="output folder, replaced by the run")
     parser.add_argument("--as-of", default=None, help="reference date for ages (default: today)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("customer-profile").getOrCreate()
+    spark = SparkSession.builder.appName("customer-profile").config("spark.ui.enabled", "false").getOrCreate()
     run_profile_job(spark, args.customers, args.consents, args.addresses, args.output, args.as_of)
 
 

@@ -1,4 +1,7 @@
-"""Column expressions and row operators on small literal frames."""
+"""Column expressions and row operators on small literal frames.
+
+Codes, names and cities here are invented for the test.
+"""
 
 from __future__ import annotations
 
