@@ -97,32 +97,35 @@ def customer_conflicts(customers: DataFrame) -> DataFrame:
 def orphan_records(customers: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Per source and code: cleaned rows whose code matches no customer, with
     ``trimmed_match`` when stripping U+0020 padding on both sides would have
-    matched (a near miss)."""
+    matched (a near miss).
+
+    Sources are counted per code and stacked first, so the customer codes
+    are looked up once for all sources: one anti join against the exact
+    codes, one left join against the stripped codes, both derived from one
+    aggregate over the customers.
+    """
+    counts = None
+    for name, frame in sources.items():
+        part = count_by(frame, [c.CODIGO_CLIENTE]).select(
+            F.lit(name).alias("source"), c.CODIGO_CLIENTE, F.col(N_ROWS).cast("bigint").alias(N_ROWS)
+        )
+        counts = part if counts is None else counts.unionByName(part)
     customer_codes = customers.select(c.CODIGO_CLIENTE).distinct()
     trimmed_codes = (
         customer_codes.select(strip_spaces(c.CODIGO_CLIENTE).alias("trimmed_code"))
         .distinct()
         .withColumn("trimmed_match", F.lit(True))
     )
-    parts = []
-    for name, frame in sources.items():
-        counts = count_by(frame, [c.CODIGO_CLIENTE]).withColumn(N_ROWS, F.col(N_ROWS).cast("bigint"))
-        orphans = counts.join(customer_codes, c.CODIGO_CLIENTE, "left_anti")
-        flagged = orphans.withColumn("trimmed_code", strip_spaces(c.CODIGO_CLIENTE)).join(
-            trimmed_codes, "trimmed_code", "left"
-        )
-        parts.append(
-            flagged.select(
-                F.lit(name).alias("source"),
-                c.CODIGO_CLIENTE,
-                N_ROWS,
-                F.coalesce(F.col("trimmed_match"), F.lit(False)).alias("trimmed_match"),
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    orphans = counts.join(customer_codes, c.CODIGO_CLIENTE, "left_anti")
+    flagged = orphans.withColumn("trimmed_code", strip_spaces(c.CODIGO_CLIENTE)).join(
+        trimmed_codes, "trimmed_code", "left"
+    )
+    return flagged.select(
+        "source",
+        c.CODIGO_CLIENTE,
+        N_ROWS,
+        F.coalesce(F.col("trimmed_match"), F.lit(False)).alias("trimmed_match"),
+    )
 
 
 def profile_fanout_keys(customers: DataFrame, consents: DataFrame, addresses: DataFrame) -> DataFrame:
