@@ -2,9 +2,17 @@
 
 Each new file's lines are parsed, conformed, deduplicated against every
 record seen so far, filtered and coded exactly like the batch staging table,
-and appended to a Parquet table. The file source and the file sink keep
-their progress in the checkpoint folder, so a restart neither loses nor
-repeats rows; the deduplication state lives there too.
+and appended to a Parquet table.
+
+Deduplication is a streaming aggregation per conformed tuple that keeps the
+first and last micro-batch time the tuple was seen; a tuple is new in a batch
+exactly when both are that batch's time. Unlike a streaming distinct, the
+aggregation combines repeated lines map-side, so copies of one line, however
+many, never pile up in one task. Each batch writes its new rows into its own
+``batch_id`` partition of the output, replacing it on replay, and the file
+source keeps its progress in the checkpoint folder: a restart neither loses
+nor repeats rows. This relies on micro-batch times increasing, as they do
+while the driver's clock does.
 """
 
 from __future__ import annotations
@@ -12,6 +20,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadastro import columns as c
@@ -38,14 +47,32 @@ def conformed_consents(lines: DataFrame, text_col: str = TEXT_COLUMN) -> DataFra
     return conform(consent_records(lines, text_col), c.CROSSED_CONSENT_MAPPING)
 
 
-def clean_consent_stream(lines: DataFrame, text_col: str = TEXT_COLUMN) -> DataFrame:
-    """The consent staging table as a stream of new rows.
+FIRST_SEEN = "first_seen"
+LAST_SEEN = "last_seen"
+BATCH_ID = "batch_id"
+
+
+def consent_tuple_sightings(lines: DataFrame, text_col: str = TEXT_COLUMN) -> DataFrame:
+    """Per distinct conformed consent tuple with a code: the first and last
+    micro-batch time it was seen (on a stream, the batch's own time).
 
     Dropping code-less rows before deduplicating gives the same rows as the
     batch order (deduplicate, then drop) and keeps them out of the state.
     """
     records = ops.drop_null_keys(conformed_consents(lines, text_col))
-    return ops.encode_flags(records.dropDuplicates())
+    stamped = records.withColumn("seen", F.current_timestamp())
+    return stamped.groupBy(*records.columns).agg(F.min("seen").alias(FIRST_SEEN), F.max("seen").alias(LAST_SEEN))
+
+
+def new_consent_rows(sightings: DataFrame) -> DataFrame:
+    """Staging rows of the tuples first seen in this micro-batch."""
+    fresh = sightings.where(F.col(FIRST_SEEN) == F.col(LAST_SEEN)).drop(FIRST_SEEN, LAST_SEEN)
+    return ops.encode_flags(fresh)
+
+
+def read_consent_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The staging table the ingest stream writes, without its batch column."""
+    return spark.read.parquet(output_dir).drop(BATCH_ID)
 
 
 def start_consent_ingest(
@@ -58,17 +85,25 @@ def start_consent_ingest(
 ) -> StreamingQuery:
     """Start appending cleaned consent rows of new files to ``output_dir``.
 
-    The deduplication state holds every distinct consent tuple seen, more
-    than executor memory can hold at scale, so the query starts on the
-    RocksDB state store when the session uses the in-memory default. The
-    choice is recorded in the checkpoint and kept across restarts.
+    The state holds every distinct consent tuple seen, more than executor
+    memory can hold at scale, so the query starts on the RocksDB state store
+    when the session uses the in-memory default. The choice is recorded in
+    the checkpoint and kept across restarts. Read the output with
+    :func:`read_consent_table`.
     """
-    stream = clean_consent_stream(consent_line_stream(spark, input_dir, max_files_per_trigger))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            new_consent_rows(batch)
+            .write.mode("overwrite")
+            .parquet(f"{output_dir.rstrip('/')}/{BATCH_ID}={batch_id}")
+        )
+
+    sightings = consent_tuple_sightings(consent_line_stream(spark, input_dir, max_files_per_trigger))
     writer = (
-        stream.writeStream.format("parquet")
-        .option("path", output_dir)
+        sightings.writeStream.outputMode("update")
+        .foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -14,7 +14,7 @@ from cadastro.operators.conform import conform
 from cadastro.plans.profile import customer_profile
 from cadastro.plans.staging import clean_consents
 from cadastro.sources.consent_lines import consent_records
-from cadastro.streaming.consent_ingest import start_consent_ingest
+from cadastro.streaming.consent_ingest import read_consent_table, start_consent_ingest
 from cadastro.streaming.profile_stream import (
     apply_consent_sets,
     compact_profile,
@@ -81,11 +81,11 @@ def test_ingest_survives_restarts_and_deduplicates_across_files(spark, scratch):
         received += lines
         start_consent_ingest(spark, incoming, out, checkpoint, available_now=True).awaitTermination()
         expected = clean_consents(conform(consent_records(lines_frame(spark, received)), c.CROSSED_CONSENT_MAPPING))
-        assert rows_of(spark.read.parquet(out)) == rows_of(expected)
+        assert rows_of(read_consent_table(spark, out)) == rows_of(expected)
     # A restart with nothing new adds nothing.
-    before = spark.read.parquet(out).count()
+    before = read_consent_table(spark, out).count()
     start_consent_ingest(spark, incoming, out, checkpoint, available_now=True).awaitTermination()
-    assert spark.read.parquet(out).count() == before == 6
+    assert read_consent_table(spark, out).count() == before == 6
 
 
 def test_profile_stream_replaces_rows_of_named_codes(spark, scratch, conformed):
