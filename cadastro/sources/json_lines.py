@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadastro import columns as c
-from cadastro.functions.json_records import STRICT_JSON_OPTIONS, text_fields_schema
+from cadastro.sources.consent_lines import consent_records
+
+TEXT_COLUMN = "value"
 
 
 def read_consent_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines consent files with a declared all-text schema.
+    """Read JSON Lines consent files into raw records, fields as text.
 
-    Declaring the schema skips the inference pass over the whole input and
-    keeps codes as text (an inferred numeric code would lose its digits to a
-    floating-point rendering). Blank lines are skipped; a malformed line
-    becomes a row of nulls, which the null-code filter later removes.
+    The files are read as lines of text and parsed with the same strict rules
+    as the consent_lines table, so both give the same records: blank lines
+    are skipped; a line that is not exactly one JSON object (text after the
+    object included) becomes a record of nulls, which the null-code filter
+    later removes. The schema is declared, so there is no inference pass
+    over the input, and codes keep their digits as text.
     """
-    options = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-    return spark.read.schema(text_fields_schema(c.CONSENT_FIELDS)).options(**options).json(path)
+    return consent_records(spark.read.text(path), TEXT_COLUMN)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from cadastro import columns as c
 from cadastro.plans import audits
@@ -59,18 +58,13 @@ def test_records_keep_text_of_every_json_kind(spark):
 
 
 def test_files_and_table_agree(spark, scratch):
-    # The file reader keeps a nested value's text as written while the
-    # column parser re-serialises it compactly; nested codes and opt-ins are
-    # no consent record's business, so that line is left out here.
-    flat = [text for text, _ in LINES if '{"x"' not in text]
     folder = os.path.join(scratch, "consents")
     os.makedirs(folder)
     with open(os.path.join(folder, "f1.jsonl"), "w", encoding="utf-8") as fh:
-        fh.write("\n".join(flat) + "\n")
-    lines = lines_frame(spark).where(~F.col("tx_linha").contains('{"x"'))
+        fh.write("\n".join(text for text, _ in LINES) + "\n")
     from_files = sorted((tuple(r) for r in read_consent_files(spark, folder).select(*c.CONSENT_FIELDS).collect()), key=str)
-    from_table = sorted((tuple(r) for r in consent_records(lines).collect()), key=str)
-    assert len(from_table) == len(flat) - 3
+    from_table = sorted((tuple(r) for r in consent_records(lines_frame(spark)).collect()), key=str)
+    assert len(from_table) == len(LINES) - 3
     assert from_files == from_table
 
 
