@@ -14,27 +14,34 @@ def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = Fals
     Every base row is paired with every side row of equal key; a base row
     without a match gets nulls; side rows without a base row vanish.
 
-    Skew. Adaptive execution can split a hot key's partition on the base
-    (preserved) side of a left join, but not on the side table: every split
-    of that would emit its own unmatched rows. In the profile the side tables
-    are deduplicated staging tables, so one key holds at most its distinct
-    tuples there, while the multiplied rows build up on the base side, which
-    is splittable; the plain join is the default because it reads each input
-    once. With ``skew_safe`` the join is planned as an inner join (both sides
-    splittable) plus an anti join against the side's distinct keys, for side
-    tables whose rows per key are not bounded. That form reads the inputs
-    twice, because the two branches prune columns differently. Both give the
-    same multiset.
+    Skew. The staging tables are deduplicated, so one key holds at most its
+    distinct tuples on each side, and the plain left join, which reads each
+    input once, is the default. Its weakness is a key whose distinct rows
+    multiply into a very large product: adaptive execution cannot split that
+    key, because a left join's side table cannot be split (each split would
+    emit its own unmatched rows) and a second join reads the first join's
+    output, not a shuffle. With ``skew_safe`` the join is planned as an inner
+    join plus an anti join against the side's distinct keys, on the key and
+    its hash: every join then reads fresh shuffles, and the inner join can
+    split a hot key on both sides. That costs a second read of the inputs
+    and a shuffle of the intermediate result. Both give the same multiset.
     """
     if not skew_safe:
         return base.join(side, key, "left")
-    matched = base.join(side, key, "inner")
-    side_keys = side.select(key).distinct()
+    # Joining on (hash(key), key) makes every join read freshly shuffled
+    # inputs, even when the base is already partitioned by the key: adaptive
+    # execution only splits partitions of a shuffle it can see.
+    spread_key = "_key_hash"
+    base_h = base.withColumn(spread_key, F.xxhash64(key))
+    side_h = side.withColumn(spread_key, F.xxhash64(key))
+    matched = base_h.join(side_h, [spread_key, key], "inner")
+    side_keys = side_h.select(spread_key, key).distinct()
     absent = {
         name: F.lit(None).cast(type_name) for name, type_name in side.dtypes if name != key
     }
-    unmatched = base.join(side_keys, key, "left_anti").withColumns(absent)
-    return matched.unionByName(unmatched)
+    unmatched = base_h.join(side_keys, [spread_key, key], "left_anti").withColumns(absent)
+    return matched.unionByName(unmatched).select(key, *[n for n in base.columns if n != key],
+                                                 *[n for n in side.columns if n != key])
 
 
 def left_enrich(
