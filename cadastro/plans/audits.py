@@ -247,3 +247,35 @@ def city_spelling_variants(addresses: DataFrame) -> DataFrame:
         N_ROWS,
         F.col("main")["n"].alias("n_rows_main"),
     )
+
+
+CHANNELS = (
+    ("call", c.FLAG_LGPD_CALL),
+    ("sms", c.FLAG_LGPD_SMS),
+    ("email", c.FLAG_LGPD_EMAIL),
+    ("push", c.FLAG_LGPD_PUSH),
+)
+
+
+def consent_rates_by_state(profile: DataFrame) -> DataFrame:
+    """Per state (``uf`` as the profile holds it, codes included) and channel:
+    profile rows, distinct customers, and rows opted in (1), opted out (0) or
+    unknown (-1 / -2). Channels are named after the profile's flag columns.
+    One aggregation with map-side combining over the profile unpivoted by
+    channel."""
+    stacked = profile.select(
+        c.UF,
+        c.CODIGO_CLIENTE,
+        F.inline(F.array(*[F.struct(F.lit(name).alias("channel"), F.col(col).alias("flag")) for name, col in CHANNELS])),
+    )
+
+    def count_if(test):
+        return F.count(F.when(test, F.lit(1))).cast("bigint")
+
+    return stacked.groupBy(c.UF, "channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias(N_ROWS),
+        F.count_distinct(c.CODIGO_CLIENTE).cast("bigint").alias("n_customers"),
+        count_if(F.col("flag") == 1).alias("n_opt_in"),
+        count_if(F.col("flag") == 0).alias("n_opt_out"),
+        count_if(F.col("flag") < 0).alias("n_unknown"),
+    )

@@ -294,3 +294,9 @@ def address_city_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities the address staging table still spells in several ways (case,
     accents, accent composition, tabs or line breaks), with row counts."""
     return audits.city_spelling_variants(clean_addresses(spark, tables_dir))
+
+
+def profile_consent_rates_by_state(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per state and channel: profile rows and customers opted in, opted out
+    or unknown, the consent coverage a campaign can count on."""
+    return audits.consent_rates_by_state(customer_profile(spark, tables_dir, as_of))
