@@ -29,6 +29,9 @@ from cadastro.operators.conform import conform
 from cadastro.sources.consent_lines import consent_records
 
 TEXT_COLUMN = "value"
+# Upper bound on the files one micro-batch takes, so that a backlog (after an
+# outage, or at the first start) is worked off in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 1000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
@@ -81,7 +84,7 @@ def start_consent_ingest(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start appending cleaned consent rows of new files to ``output_dir``.
 

@@ -32,6 +32,7 @@ adding them twice.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,11 +48,13 @@ from cadastro.plans.staging import clean_addresses, clean_customers
 from cadastro.streaming.consent_ingest import (
     TEXT_COLUMN,
     conformed_consents,
+    DEFAULT_FILES_PER_TRIGGER,
     consent_line_stream,
     disk_backed_state,
 )
 
 BATCH_ID = "batch_id"
+BATCH_IN_PATH = re.compile(r"/batch_id=(-?\d+)/")
 BUCKET = "bucket"
 TUPLES = "tuples"
 INITIAL_BATCH = -1
@@ -229,6 +232,13 @@ def current_profile(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(latest, [c.CODIGO_CLIENTE, BATCH_ID], "left_semi").select(*c.PROFILE_COLUMNS)
 
 
+def _newest_batch(rows: DataFrame) -> int | None:
+    """Highest ``batch_id`` among the table's files, from the file listing
+    alone (an aggregate over the partition column would read every file)."""
+    found = [int(m.group(1)) for path in rows.inputFiles() if (m := BATCH_IN_PATH.search(path))]
+    return max(found) if found else None
+
+
 def compact_profile(spark: SparkSession, root: str) -> int | None:
     """Write the current profile as a snapshot; return its last batch.
 
@@ -240,10 +250,10 @@ def compact_profile(spark: SparkSession, root: str) -> int | None:
     """
     paths = _paths(root)
     rows = spark.read.parquet(paths["profile"])
-    upto = rows.agg(F.max(BATCH_ID).alias("upto")).first()["upto"]
-    if upto is None or upto == _latest_snapshot(spark, root):
-        return upto
+    upto = _newest_batch(rows)
     previous = _latest_snapshot(spark, root)
+    if upto is None or upto == previous:
+        return upto
     bounded = rows.where(F.col(BATCH_ID) <= upto)
     if previous is not None:
         snapshot = spark.read.parquet(f"{paths['snapshots']}/upto={previous}").withColumn(BATCH_ID, F.lit(previous))
@@ -264,7 +274,7 @@ def start_profile_stream(
     input_dir: str,
     as_of: AsOf = None,
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Create the store if needed and start applying arriving consent files.
