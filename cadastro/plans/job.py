@@ -28,12 +28,13 @@ def build_profile_from_files(
     consents_path: str,
     addresses_path: str,
     as_of: AsOf = None,
+    skew_safe: bool = False,
 ) -> DataFrame:
     """The profile over the three extract locations, as a lazy DataFrame."""
     customers = conform(read_parquet_legacy_dates(spark, customers_path), c.CUSTOMER_MAPPING)
     consents = conform(read_consent_files(spark, consents_path), c.CROSSED_CONSENT_MAPPING)
     addresses = conform(read_parquet_legacy_dates(spark, addresses_path), c.ADDRESS_MAPPING)
-    return customer_profile(customers, consents, addresses, as_of=as_of)
+    return customer_profile(customers, consents, addresses, as_of=as_of, skew_safe=skew_safe)
 
 
 def run_profile_job(
@@ -43,9 +44,10 @@ def run_profile_job(
     addresses_path: str,
     output_path: str,
     as_of: AsOf = None,
+    skew_safe: bool = False,
 ) -> None:
     """Build the profile and overwrite ``output_path`` with it."""
-    profile = build_profile_from_files(spark, customers_path, consents_path, addresses_path, as_of)
+    profile = build_profile_from_files(spark, customers_path, consents_path, addresses_path, as_of, skew_safe)
     write_parquet_legacy_dates(profile, output_path)
 
 
@@ -57,9 +59,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("addresses", help="customer addresses, Parquet")
     parser.add_argument("output", help="output folder, replaced by the run")
     parser.add_argument("--as-of", default=None, help="reference date for ages (default: today)")
+    parser.add_argument("--skew-safe", action="store_true", help="plan joins so a hot code can be split")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("customer-profile").config("spark.ui.enabled", "false").getOrCreate()
-    run_profile_job(spark, args.customers, args.consents, args.addresses, args.output, args.as_of)
+    run_profile_job(spark, args.customers, args.consents, args.addresses, args.output, args.as_of, args.skew_safe)
 
 
 if __name__ == "__main__":

@@ -99,6 +99,7 @@ def _profile(
     straight: bool = False,
     mark_missing_flags: bool = False,
     row_filter: str = "birth_date",
+    skew_safe: bool = False,
 ) -> DataFrame:
     return profiles.customer_profile(
         conform_customers(spark, tables_dir),
@@ -107,13 +108,16 @@ def _profile(
         as_of=as_of,
         row_filter=row_filter,
         mark_missing_flags=mark_missing_flags,
+        skew_safe=skew_safe,
     )
 
 
-def customer_profile(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+def customer_profile(spark: SparkSession, tables_dir: str, as_of: AsOf = None, skew_safe: bool = False) -> DataFrame:
     """The customer profile: age, location and channel consents per matching
-    customer, consent and address combination."""
-    return _profile(spark, tables_dir, as_of)
+    customer, consent and address combination. ``skew_safe`` plans the joins
+    so that adaptive execution can split a code with a very large product of
+    rows (see :func:`cadastro.operators.enrichment.left_join`)."""
+    return _profile(spark, tables_dir, as_of, skew_safe=skew_safe)
 
 
 def customer_profile_straight_consents(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
