@@ -34,6 +34,7 @@ TEXT_COLUMN = "value"
 DEFAULT_FILES_PER_TRIGGER = 1000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def consent_line_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -85,14 +86,13 @@ def start_consent_ingest(
     checkpoint_dir: str,
     available_now: bool = False,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start appending cleaned consent rows of new files to ``output_dir``.
 
-    The state holds every distinct consent tuple seen, more than executor
-    memory can hold at scale, so the query starts on the RocksDB state store
-    when the session uses the in-memory default. The choice is recorded in
-    the checkpoint and kept across restarts. Read the output with
-    :func:`read_consent_table`.
+    The state holds every distinct consent tuple seen; see
+    :func:`stream_start_settings` for its store and ``state_partitions``.
+    Read the output with :func:`read_consent_table`.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -110,23 +110,35 @@ def start_consent_ingest(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with disk_backed_state(spark):
+    with stream_start_settings(spark, state_partitions):
         return writer.start()
 
 
 @contextmanager
-def disk_backed_state(spark: SparkSession):
-    """Use the RocksDB state store for queries started inside the block
-    when the session has the in-memory default; restore the setting after."""
+def stream_start_settings(spark: SparkSession, state_partitions: int | None = None):
+    """Settings for stream queries started inside the block, restored after.
+
+    The RocksDB state store replaces the in-memory default, because the
+    state outgrows executor memory at scale. ``state_partitions`` sets how
+    many partitions the state is split into (otherwise the session's shuffle
+    partitions); each partition opens its own store in every micro-batch, so
+    size it to the state, not to the largest batch job. Both choices are
+    recorded in the checkpoint at the first start and kept across restarts.
+    """
+    changes = {}
     current = spark.conf.get(STATE_PROVIDER_SETTING, None)
-    replace = current is None or current.endswith("HDFSBackedStateStoreProvider")
-    if replace:
-        spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_PROVIDER)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        changes[STATE_PROVIDER_SETTING] = ROCKSDB_PROVIDER
+    if state_partitions:
+        changes[SHUFFLE_PARTITIONS_SETTING] = str(state_partitions)
+    saved = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if replace:
-            if current is None:
-                spark.conf.unset(STATE_PROVIDER_SETTING)
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
             else:
-                spark.conf.set(STATE_PROVIDER_SETTING, current)
+                spark.conf.set(key, value)

@@ -50,7 +50,7 @@ from cadastro.streaming.consent_ingest import (
     conformed_consents,
     DEFAULT_FILES_PER_TRIGGER,
     consent_line_stream,
-    disk_backed_state,
+    stream_start_settings,
 )
 
 BATCH_ID = "batch_id"
@@ -276,11 +276,13 @@ def start_profile_stream(
     available_now: bool = False,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     buckets: int = DEFAULT_BUCKETS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Create the store if needed and start applying arriving consent files.
 
     ``customers`` and ``addresses`` are conformed tables; they are staged
-    once, when the store is created.
+    once, when the store is created. ``state_partitions`` sizes the per-code
+    consent state (see :func:`~cadastro.streaming.consent_ingest.stream_start_settings`).
     """
     settings = initialise_profile_store(spark, root, customers, addresses, as_of, buckets)
     schemas = {"customers": clean_customers(customers).schema, "addresses": clean_addresses(addresses).schema}
@@ -296,5 +298,5 @@ def start_profile_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with disk_backed_state(spark):
+    with stream_start_settings(spark, state_partitions):
         return writer.start()
