@@ -37,7 +37,7 @@ from cadastro.sources.tables import (
 )
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 

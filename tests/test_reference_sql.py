@@ -31,6 +31,6 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_dir, name, folder):
+def test_query_matches_duckdb_statement(spark, data_dir, name, folder):
     tables_dir = f"{data_dir}/{folder}"
-    assert compare(run(spark, name, tables_dir), tables_dir, reports.reference_sql(name)) is None
+    assert compare(run(spark, name, tables_dir), tables_dir, reports.duckdb_statement(name)) is None
