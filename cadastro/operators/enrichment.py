@@ -21,10 +21,11 @@ def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = Fals
     key, because a left join's side table cannot be split (each split would
     emit its own unmatched rows) and a second join reads the first join's
     output, not a shuffle. With ``skew_safe`` the join is planned as an inner
-    join plus an anti join against the side's distinct keys, on the key and
-    its hash: every join then reads fresh shuffles, and the inner join can
-    split a hot key on both sides. That costs a second read of the inputs
-    and a shuffle of the intermediate result. Both give the same multiset.
+    join plus an anti join against the side, on the key and its hash: every
+    join then reads fresh shuffles, and the inner join can split a hot key on
+    both sides. Both branches share their inputs' shuffles, so each input is
+    still read once; the cost is the extra shuffles of the joined rows. Both
+    give the same multiset.
     """
     if not skew_safe:
         return base.join(side, key, "left")
@@ -35,11 +36,12 @@ def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = Fals
     base_h = base.withColumn(spread_key, F.xxhash64(key))
     side_h = side.withColumn(spread_key, F.xxhash64(key))
     matched = base_h.join(side_h, [spread_key, key], "inner")
-    side_keys = side_h.select(spread_key, key).distinct()
     absent = {
         name: F.lit(None).cast(type_name) for name, type_name in side.dtypes if name != key
     }
-    unmatched = base_h.join(side_keys, [spread_key, key], "left_anti").withColumns(absent)
+    # The anti join reads the side itself, not its distinct keys, so that the
+    # plan below both joins stays the same and its shuffles are reused.
+    unmatched = base_h.join(side_h, [spread_key, key], "left_anti").withColumns(absent)
     return matched.unionByName(unmatched).select(key, *[n for n in base.columns if n != key],
                                                  *[n for n in side.columns if n != key])
 
