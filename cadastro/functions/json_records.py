@@ -13,15 +13,12 @@ from pyspark.sql import types as T
 
 from cadastro.functions.text import JSON_WHITESPACE, is_json_blank
 
-CORRUPT_RECORD = "_corrupt_record"
-
 # Strict JSON: no single quotes and no NaN/Infinity, which Spark's parser
 # otherwise accepts although they are not JSON.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": CORRUPT_RECORD,
 }
 
 LINE_BLANK = "blank"
@@ -29,43 +26,45 @@ LINE_MALFORMED = "malformed"
 LINE_OBJECT = "object"
 
 
-def text_fields_schema(fields: tuple[str, ...], with_corrupt: bool = False) -> T.StructType:
+def text_fields_schema(fields: tuple[str, ...]) -> T.StructType:
     """All fields as text: strings decoded, other JSON values as their text."""
-    cols = [T.StructField(f, T.StringType()) for f in fields]
-    if with_corrupt:
-        cols.append(T.StructField(CORRUPT_RECORD, T.StringType()))
-    return T.StructType(cols)
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 def variant_fields_schema(fields: tuple[str, ...]) -> T.StructType:
     """All fields as VARIANT, keeping each value's JSON kind."""
-    cols = [T.StructField(f, T.VariantType()) for f in fields]
-    cols.append(T.StructField(CORRUPT_RECORD, T.StringType()))
-    return T.StructType(cols)
+    return T.StructType([T.StructField(f, T.VariantType()) for f in fields])
+
 
+def parse_json_items(text: Column | str, schema: T.StructType) -> Column:
+    """The line parsed as the only element of a JSON array of ``schema``.
 
-def parse_json_object(text: Column | str, schema: T.StructType) -> Column:
-    """Parse a JSON object line into ``schema`` with the strict options."""
+    Spark's parser stops after the first complete value and ignores what
+    follows, so two records run together (a lost line break) would read as
+    the first. Wrapped in brackets, anything after the object makes the array
+    invalid (null) and a second object makes it hold two elements.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, schema, STRICT_JSON_OPTIONS)
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
+
+
+def single_object(items: Column) -> Column:
+    """The object of a line parsed by :func:`parse_json_items`, or null
+    unless the line holds exactly one JSON object. Reference ``items`` as a
+    column, not as the parse itself, or the line is parsed twice."""
+    return F.when(F.size(items) == 1, items[0])
 
 
 def line_outcome(text: Column | str, parsed: Column) -> Column:
     """Classify a line as blank, malformed or one JSON object.
 
-    ``parsed`` must come from :func:`parse_json_object` with a schema that
-    carries the corrupt-record field. Spark's parser ignores text after a
-    complete object, so a line must also begin with ``{`` and end with ``}``
-    once JSON white space is removed.
+    ``parsed`` must come from :func:`single_object`. A line must also begin
+    with ``{`` and end with ``}`` once JSON white space is removed.
     """
     text = F.col(text) if isinstance(text, str) else text
     core = F.btrim(text, F.lit(JSON_WHITESPACE))
-    well_formed = (
-        parsed.isNotNull()
-        & parsed[CORRUPT_RECORD].isNull()
-        & core.startswith("{")
-        & core.endswith("}")
-    )
+    well_formed = parsed.isNotNull() & core.startswith("{") & core.endswith("}")
     return (
         F.when(text.isNull() | is_json_blank(text), F.lit(LINE_BLANK))
         .when(well_formed, F.lit(LINE_OBJECT))

@@ -16,7 +16,8 @@ from cadastro.functions.json_records import (
     LINE_MALFORMED,
     LINE_OBJECT,
     line_outcome,
-    parse_json_object,
+    parse_json_items,
+    single_object,
     text_fields_schema,
     variant_fields_schema,
 )
@@ -24,6 +25,7 @@ from cadastro.sources.tables import spread
 
 OUTCOME = "outcome"
 RECORD = "record"
+ITEMS = "items"
 
 __all__ = [
     "LINE_BLANK",
@@ -37,22 +39,25 @@ __all__ = [
 ]
 
 
-def parse_once(lines: DataFrame, parsed: Column) -> DataFrame:
-    """Add ``parsed`` as column ``record``, evaluated exactly once per line.
+def parse_once(lines: DataFrame, items: Column) -> DataFrame:
+    """Add ``record``, the line's single JSON object from ``items`` (see
+    :func:`~cadastro.functions.json_records.parse_json_items`), parsing each
+    line exactly once.
 
-    The record is emitted through a generator: later filters on the record
+    The parse is emitted through a generator: later filters on the record
     cannot be pushed beneath it, which would otherwise copy the JSON parse
     into every predicate that mentions a field.
     """
     passthrough = [F.col(name) for name in lines.columns]
-    return lines.select(F.inline(F.array(F.struct(*passthrough, parsed.alias(RECORD)))))
+    generated = lines.select(F.inline(F.array(F.struct(*passthrough, items.alias(ITEMS)))))
+    return generated.withColumn(RECORD, single_object(F.col(ITEMS))).drop(ITEMS)
 
 
 def classify_lines(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
     """Add ``record`` (the fields as text) and ``outcome`` (blank, malformed
     or object) to every line, keeping all input columns."""
-    record = parse_json_object(F.col(text_col), text_fields_schema(c.CONSENT_FIELDS, with_corrupt=True))
-    parsed = parse_once(spread(lines), record)
+    items = parse_json_items(F.col(text_col), text_fields_schema(c.CONSENT_FIELDS))
+    parsed = parse_once(spread(lines), items)
     return parsed.withColumn(OUTCOME, line_outcome(F.col(text_col), F.col(RECORD)))
 
 
@@ -75,8 +80,8 @@ def consent_records(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
 def typed_consent_fields(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
     """The object lines, with each consent field parsed as VARIANT so that
     its JSON kind stays visible."""
-    record = parse_json_object(F.col(text_col), variant_fields_schema(c.CONSENT_FIELDS))
-    parsed = parse_once(spread(lines.select(text_col)), record)
+    items = parse_json_items(F.col(text_col), variant_fields_schema(c.CONSENT_FIELDS))
+    parsed = parse_once(spread(lines.select(text_col)), items)
     return (
         parsed.where(line_outcome(F.col(text_col), F.col(RECORD)) == LINE_OBJECT)
         .select(*[F.col(RECORD)[name].alias(name) for name in c.CONSENT_FIELDS])

@@ -22,12 +22,15 @@ LINES = [
     ('{"v_id_cli": {"x": 1}, "b_push": [1, 2]}', "object"),
     ('{"v_id_cli": "x"', "malformed"),
     ('{"a": 1} trailing', "malformed"),
+    ('{"v_id_cli": "r1"}{"v_id_cli": "r2"}', "malformed"),
+    ('{"v_id_cli": "r1"}, {"v_id_cli": "r2"}', "malformed"),
     ("{'v_id_cli': 'single'}", "malformed"),
     ('{"v_id_cli": NaN}', "malformed"),
     ('"text"', "malformed"),
     ("123", "malformed"),
+    ("{}", "object"),
     ("null", "malformed"),
-    (" {}", "malformed"),
+    ("\xa0{}", "malformed"),  # a no-break space is not JSON white space
     ("", "blank"),
     ("   ", "blank"),
     ("\t", "blank"),
@@ -48,13 +51,13 @@ def test_line_outcomes(spark):
 
 def test_records_keep_text_of_every_json_kind(spark):
     records = [tuple(r) for r in consent_records(lines_frame(spark)).collect()]
-    assert len(records) == 14  # blank lines give no record
+    assert len(records) == 17  # blank lines give no record
     assert ("1", "true", "1", "TRUE", None) in records
     assert ("10082539911", "false", None, None, None) in records
     assert (" pad ", "true ", None, None, None) in records
     assert ("aé", None, None, None, None) in records
     assert ('{"x":1}', "[1,2]", None, None, None) in records
-    assert records.count((None, None, None, None, None)) == 8
+    assert records.count((None, None, None, None, None)) == 11  # ten malformed lines and "{}"
 
 
 def test_files_and_table_agree(spark, scratch):
@@ -71,26 +74,26 @@ def test_files_and_table_agree(spark, scratch):
 def test_bad_lines_and_file_audit(spark):
     lines = lines_frame(spark)
     bad = {r["nr_linha"]: r["reason"] for r in audits.consent_bad_lines(lines).collect()}
-    assert bad == {3: "no_code", **{n: "malformed" for n in range(7, 15)}}
+    assert bad == {3: "no_code", 15: "no_code", **{n: "malformed" for n in (*range(7, 15), 16, 17)}}
     audit = audits.consent_file_audit(lines).first()
-    assert (audit["n_lines"], audit["n_blank"], audit["n_malformed"], audit["n_no_code"], audit["n_ok"]) == (17, 3, 8, 1, 5)
+    assert (audit["n_lines"], audit["n_blank"], audit["n_malformed"], audit["n_no_code"], audit["n_ok"]) == (20, 3, 10, 2, 5)
 
 
 def test_field_kinds(spark):
     kinds = {(r["field"], r["kind"]): r["n_lines"] for r in audits.consent_field_types(lines_frame(spark)).collect()}
     assert kinds[("v_id_cli", "string")] == 3
     assert kinds[("v_id_cli", "number")] == 1
-    assert kinds[("v_id_cli", "absent")] == 1
+    assert kinds[("v_id_cli", "absent")] == 2
     assert kinds[("v_id_cli", "object")] == 1
     assert kinds[("b_push", "array")] == 1
     assert kinds[("b_call", "null")] == 1
     assert kinds[("b_sms", "number")] == 1
     for field in c.CONSENT_FIELDS:
-        assert sum(n for (f, _), n in kinds.items() if f == field) == 6
+        assert sum(n for (f, _), n in kinds.items() if f == field) == 7
 
 
 def test_typed_fields_only_object_lines(spark):
-    assert typed_consent_fields(lines_frame(spark)).count() == 6
+    assert typed_consent_fields(lines_frame(spark)).count() == 7
 
 
 def test_unrecognised_values_use_raw_names(spark):
