@@ -53,7 +53,7 @@ def single_object(items: Column) -> Column:
     """The object of a line parsed by :func:`parse_json_items`, or null
     unless the line holds exactly one JSON object. Reference ``items`` as a
     column, not as the parse itself, or the line is parsed twice."""
-    return F.when(F.size(items) == 1, items[0])
+    return F.when(F.size(items) == 1, F.get(items, 0))
 
 
 def line_outcome(text: Column | str, parsed: Column) -> Column:
