@@ -29,7 +29,7 @@ LINE_COLUMNS = (c.NM_ARQUIVO, c.NR_LINHA, c.DT_RECEB, c.TX_LINHA)
 def _line_reasons(lines: DataFrame, keep: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """Each line (columns ``keep``) with its reason to be quarantined, or null
     when it is fine (or blank)."""
-    classified = classify_lines(lines.select(*keep))
+    classified = classify_lines(lines.select(*keep), fields=(c.V_ID_CLI,))
     reason = (
         F.when(F.col(OUTCOME) == LINE_MALFORMED, F.lit(REASON_MALFORMED))
         .when((F.col(OUTCOME) == LINE_OBJECT) & F.col(RECORD)[c.V_ID_CLI].isNull(), F.lit(REASON_NO_CODE))

@@ -53,10 +53,13 @@ def parse_once(lines: DataFrame, items: Column) -> DataFrame:
     return generated.withColumn(RECORD, single_object(F.col(ITEMS))).drop(ITEMS)
 
 
-def classify_lines(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFrame:
-    """Add ``record`` (the fields as text) and ``outcome`` (blank, malformed
-    or object) to every line, keeping all input columns."""
-    items = parse_json_items(F.col(text_col), text_fields_schema(c.CONSENT_FIELDS))
+def classify_lines(
+    lines: DataFrame, text_col: str = c.TX_LINHA, fields: tuple[str, ...] = c.CONSENT_FIELDS
+) -> DataFrame:
+    """Add ``record`` (``fields`` as text) and ``outcome`` (blank, malformed
+    or object) to every line, keeping all input columns. The whole line is
+    validated whichever fields are kept."""
+    items = parse_json_items(F.col(text_col), text_fields_schema(fields))
     parsed = parse_once(spread(lines), items)
     return parsed.withColumn(OUTCOME, line_outcome(F.col(text_col), F.col(RECORD)))
 
