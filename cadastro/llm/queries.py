@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.llm import personal_data as personal
-from cadastro.llm import secret_scan
+from cadastro.llm import language_model, secret_scan
 from cadastro.llm.decontamination import find_benchmark_passages
 from cadastro.llm.licence_scan import find_licences
 from cadastro.llm.mixing import mix_sources
@@ -118,3 +118,19 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.replace("refers_to", F.lit(_PAGE)).cast("bigint").alias("refers_to"),
     )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability under a model of four fifths of them, and under word counts alone."""
+    every = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 1
+    model = language_model.train(every.where(~held_out), new_folder(spark, "language-model"))
+    return language_model.score(every, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
