@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastro.llm.lineage import cut_lineage
 from cadastro.llm.spans import find_spans
 
 LEDGER_SCHEMA = (
@@ -88,7 +89,8 @@ def scan_history(versions: DataFrame, ledger: str, text: str = "text") -> DataFr
         "blob", F.lit(RULE_VERSION).alias("rule_version"), secret_spans(F.col("text")).alias("spans")
     ).write.mode("append").parquet(ledger)
 
-    found = (
+    # Kept apart from the join, so that Spark can split the rows of a text with very many copies.
+    found = cut_lineage(
         _findings(spark.read.schema(LEDGER_SCHEMA).parquet(ledger))
         .where(F.size("spans") > 0)
         .select("blob", F.col("spans").alias("secrets"))
