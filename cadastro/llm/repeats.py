@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastro.llm.lineage import cut_lineage
 from cadastro.llm.text_batches import RangeHashes, Texts, mix, pieces
 from cadastro.sources.sinks import new_folder
 
@@ -286,7 +287,10 @@ def remove_repeats(
 
 def _split_common(parts: DataFrame, size: int) -> DataFrame:
     """Parts around anchors with very many surroundings as single windows, grouped by their own hash."""
-    common = parts.groupBy("gram").count().where(F.col("count") > MAX_SURROUNDINGS).select("gram", F.lit(True).alias("common"))
+    # Kept apart from the join, so that Spark can split the parts of a very common anchor.
+    common = cut_lineage(
+        parts.groupBy("gram").count().where(F.col("count") > MAX_SURROUNDINGS).select("gram", F.lit(True).alias("common"))
+    )
     marked = parts.join(common, "gram", "left")
     at = F.explode(F.sequence(F.lit(0), F.length("part") - size)).alias("at")
     single = marked.where("common").select("key", "start", "part", at).select(
