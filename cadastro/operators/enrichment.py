@@ -2,59 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Joined rows of one key that one task may produce; a key with more is spread over several.
+ROWS_PER_TASK = 1 << 18
+#: Most keys that are spread. Any other key then has less than this fraction of all joined rows.
+SPREAD_KEYS = 10_000
+SALT = "_salt"
 
-def left_join(base: DataFrame, side: DataFrame, key: str, skew_safe: bool = False) -> DataFrame:
+
+def left_join(base: DataFrame, side: DataFrame, key: str) -> DataFrame:
     """Left outer equi-join on ``key`` keeping one key column.
 
     Every base row is paired with every side row of equal key; a base row
     without a match gets nulls; side rows without a base row vanish.
-
-    Skew. The staging tables are deduplicated, so one key holds at most its
-    distinct tuples on each side, and the plain left join, which reads each
-    input once, is the default. Its weakness is a key whose distinct rows
-    multiply into a very large product: adaptive execution cannot split that
-    key, because a left join's side table cannot be split (each split would
-    emit its own unmatched rows) and a second join reads the first join's
-    output, not a shuffle. With ``skew_safe`` the join is planned as an inner
-    join plus an anti join against the side, on the key and its hash: every
-    join then reads fresh shuffles, and the inner join can split a hot key on
-    both sides. Both branches share their inputs' shuffles, so each input is
-    still read once; the cost is the extra shuffles of the joined rows. Both
-    give the same multiset.
     """
-    if not skew_safe:
-        return base.join(side, key, "left")
-    # Joining on (hash(key), key) makes every join read freshly shuffled
-    # inputs, even when the base is already partitioned by the key: adaptive
-    # execution only splits partitions of a shuffle it can see.
-    spread_key = "_key_hash"
-    base_h = base.withColumn(spread_key, F.xxhash64(key))
-    side_h = side.withColumn(spread_key, F.xxhash64(key))
-    matched = base_h.join(side_h, [spread_key, key], "inner")
-    absent = {
-        name: F.lit(None).cast(type_name) for name, type_name in side.dtypes if name != key
-    }
-    # The anti join reads the side itself, not its distinct keys, so that the
-    # plan below both joins stays the same and its shuffles are reused.
-    unmatched = base_h.join(side_h, [spread_key, key], "left_anti").withColumns(absent)
-    return matched.unionByName(unmatched).select(key, *[n for n in base.columns if n != key],
-                                                 *[n for n in side.columns if n != key])
-
-
-def left_enrich(
-    base: DataFrame, sides: Iterable[DataFrame], key: str, skew_safe: bool = False
-) -> DataFrame:
+    return left_enrich(base, [side], key)
+
+
+def left_enrich(base: DataFrame, sides: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join ``base`` to each of ``sides`` in turn on ``key``.
 
     Side rows multiply: a key with b base rows and s1, s2, ... side rows
     yields b * max(s1, 1) * max(s2, 1) * ... rows.
+
+    The rows of a key whose product exceeds ``ROWS_PER_TASK`` are dealt over
+    several salts by a hash of their values, and its side rows repeated once per
+    salt, so that each base row still meets all of them. Every other key has one
+    salt. Base rows that agree in all columns share a salt: keep a column that
+    tells them apart if many do.
     """
+    salts = _salts([base, *sides], key)
     result = base
-    for side in sides:
-        result = left_join(result, side, key, skew_safe=skew_safe)
+    for i, side in enumerate(sides, 1):
+        number = F.coalesce(F.col(f"salts_{i}"), F.lit(1))
+        own = salts.select(key, f"salts_{i}")
+        dealt = result.join(own, key, "left").withColumn(SALT, F.pmod(F.xxhash64(*result.columns), number))
+        copies = side.join(own, key, "left").withColumn(
+            SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), number - 1))
+        )
+        joined = dealt.drop(f"salts_{i}").join(copies.drop(f"salts_{i}"), [key, SALT], "left")
+        result = joined.drop(SALT)
     return result
+
+
+def _salts(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """``(key, salts_1, salts_2, ...)``, one for each join, for the keys with the most joined rows."""
+
+    def ones(at: int) -> list[Column]:
+        return [F.lit(int(i == at)).cast("bigint").alias(f"n_{i}") for i in range(len(tables))]
+
+    rows = reduce(DataFrame.unionAll, (table.select(key, *ones(i)) for i, table in enumerate(tables)))
+    counts = rows.groupBy(key).agg(*(F.sum(f"n_{i}").cast("double").alias(f"n_{i}") for i in range(len(tables))))
+    products = [F.col("n_0")]
+    for i in range(1, len(tables)):
+        products.append(products[-1] * F.greatest(F.col(f"n_{i}"), F.lit(1.0)))
+    most = (
+        counts.withColumn("joined", products[-1])
+        .where(F.col("joined") > ROWS_PER_TASK)
+        .orderBy(F.desc("joined"), key)
+        .limit(SPREAD_KEYS)
+    )
+    numbers = (F.ceil(p / ROWS_PER_TASK).cast("bigint").alias(f"salts_{i}") for i, p in enumerate(products[1:], 1))
+    return F.broadcast(most.select(key, *numbers))

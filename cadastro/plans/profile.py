@@ -11,6 +11,9 @@ from cadastro.operators import cleaning as ops
 from cadastro.operators.enrichment import left_enrich
 from cadastro.plans.staging import clean_addresses, clean_consents, clean_customers
 
+#: Tells consents of one code apart whose coded opt-ins agree, so that the joins can spread them.
+ROW_HASH = "_row_hash"
+
 
 def profile_from_staging(
     customers: DataFrame,
@@ -18,7 +21,6 @@ def profile_from_staging(
     addresses: DataFrame,
     as_of: AsOf = None,
     row_filter: str = "birth_date",
-    skew_safe: bool = False,
 ) -> DataFrame:
     """Join the three staging tables into the eleven profile columns.
 
@@ -28,7 +30,7 @@ def profile_from_staging(
     chooses which rows to keep. Rows are not deduplicated: a code with c
     customer, o consent and a address rows yields c * max(o,1) * max(a,1).
     """
-    joined = left_enrich(customers, [consents, addresses], c.CODIGO_CLIENTE, skew_safe=skew_safe)
+    joined = left_enrich(customers, [consents, addresses], c.CODIGO_CLIENTE)
     aged = joined.withColumn(c.IDADE, age_in_years(c.DATA_NASCIMENTO, as_of))
     filled = ops.fill_unmatched(aged)
     return ops.filter_rows(filled, row_filter).select(*c.PROFILE_COLUMNS)
@@ -41,7 +43,6 @@ def customer_profile(
     as_of: AsOf = None,
     row_filter: str = "birth_date",
     mark_missing_flags: bool = False,
-    skew_safe: bool = False,
 ) -> DataFrame:
     """The profile from conformed customers, consents and addresses.
 
@@ -54,17 +55,14 @@ def customer_profile(
     """
     return profile_from_staging(
         clean_customers(customers),
-        clean_consents(consents, mark_missing_flags=mark_missing_flags),
+        clean_consents(consents, mark_missing_flags=mark_missing_flags, row_hash=ROW_HASH),
         clean_addresses(addresses),
         as_of=as_of,
         row_filter=row_filter,
-        skew_safe=skew_safe,
     )
 
 
-def unencoded_profile(
-    customers: DataFrame, consents: DataFrame, addresses: DataFrame, skew_safe: bool = False
-) -> DataFrame:
+def unencoded_profile(customers: DataFrame, consents: DataFrame, addresses: DataFrame) -> DataFrame:
     """The earlier draft of the profile: per input distinct rows with a code
     and every text null marked "-2", then the two left joins. Opt-ins stay
     raw text; no trimming, age, -1 fill or row filter; unmatched sides stay
@@ -75,6 +73,4 @@ def unencoded_profile(
         text = [name for name, type_name in rows.dtypes if type_name == "string" and name != c.CODIGO_CLIENTE]
         return ops.fill_missing_text(rows, text)
 
-    return left_enrich(
-        prepare(customers), [prepare(consents), prepare(addresses)], c.CODIGO_CLIENTE, skew_safe=skew_safe
-    )
+    return left_enrich(prepare(customers), [prepare(consents), prepare(addresses)], c.CODIGO_CLIENTE)

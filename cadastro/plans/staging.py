@@ -10,6 +10,7 @@ end up identical.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cadastro import columns as c
 from cadastro.operators import cleaning as ops
@@ -21,13 +22,17 @@ def clean_customers(conformed: DataFrame) -> DataFrame:
     return ops.fill_missing_text(rows, c.CUSTOMER_TEXT_COLUMNS)
 
 
-def clean_consents(conformed: DataFrame, mark_missing_flags: bool = False) -> DataFrame:
+def clean_consents(conformed: DataFrame, mark_missing_flags: bool = False, row_hash: str | None = None) -> DataFrame:
     """Distinct consent rows with a code; opt-ins coded 1, 0 or null.
 
     With ``mark_missing_flags`` a null or unrecognised opt-in becomes -2, so
     that it differs from the -1 of a customer without any consent row.
+    ``row_hash`` names a column to add with a hash of the opt-ins' raw texts.
     """
-    rows = ops.encode_flags(ops.drop_null_keys(ops.dedupe_rows(conformed)))
+    distinct = ops.drop_null_keys(ops.dedupe_rows(conformed))
+    if row_hash:
+        distinct = distinct.withColumn(row_hash, F.xxhash64(*conformed.columns))
+    rows = ops.encode_flags(distinct)
     return ops.fill_missing_flags(rows) if mark_missing_flags else rows
 
 

@@ -20,7 +20,7 @@ from cadastro import columns as c
 from cadastro.functions.dates import AsOf, age_in_years
 from cadastro.operators import cleaning as ops
 from cadastro.operators.conform import conform
-from cadastro.operators.enrichment import left_join
+from cadastro.operators.enrichment import left_enrich, left_join
 from cadastro.plans import audits
 from cadastro.plans import profile as profiles
 from cadastro.plans import staging
@@ -99,7 +99,6 @@ def _profile(
     straight: bool = False,
     mark_missing_flags: bool = False,
     row_filter: str = "birth_date",
-    skew_safe: bool = False,
 ) -> DataFrame:
     return profiles.customer_profile(
         conform_customers(spark, tables_dir),
@@ -108,16 +107,13 @@ def _profile(
         as_of=as_of,
         row_filter=row_filter,
         mark_missing_flags=mark_missing_flags,
-        skew_safe=skew_safe,
     )
 
 
-def customer_profile(spark: SparkSession, tables_dir: str, as_of: AsOf = None, skew_safe: bool = False) -> DataFrame:
+def customer_profile(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """The customer profile: age, location and channel consents per matching
-    customer, consent and address combination. ``skew_safe`` plans the joins
-    so that adaptive execution can split a code with a very large product of
-    rows (see :func:`cadastro.operators.enrichment.left_join`)."""
-    return _profile(spark, tables_dir, as_of, skew_safe=skew_safe)
+    customer, consent and address combination."""
+    return _profile(spark, tables_dir, as_of)
 
 
 def customer_profile_straight_consents(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -274,7 +270,8 @@ def left_join_consents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def left_join_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer-consent join left-joined to address staging rows."""
-    return left_join(left_join_consents(spark, tables_dir), clean_addresses(spark, tables_dir), c.CODIGO_CLIENTE)
+    sides = [clean_consents(spark, tables_dir), clean_addresses(spark, tables_dir)]
+    return left_enrich(clean_customers(spark, tables_dir), sides, c.CODIGO_CLIENTE)
 
 
 def fill_unmatched(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

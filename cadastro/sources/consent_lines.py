@@ -21,7 +21,6 @@ from cadastro.functions.json_records import (
     text_fields_schema,
     variant_fields_schema,
 )
-from cadastro.sources.tables import spread
 
 OUTCOME = "outcome"
 RECORD = "record"
@@ -60,7 +59,7 @@ def classify_lines(
     or object) to every line, keeping all input columns. The whole line is
     validated whichever fields are kept."""
     items = parse_json_items(F.col(text_col), text_fields_schema(fields))
-    parsed = parse_once(spread(lines), items)
+    parsed = parse_once(lines, items)
     return parsed.withColumn(OUTCOME, line_outcome(F.col(text_col), F.col(RECORD)))
 
 
@@ -84,7 +83,7 @@ def typed_consent_fields(lines: DataFrame, text_col: str = c.TX_LINHA) -> DataFr
     """The object lines, with each consent field parsed as VARIANT so that
     its JSON kind stays visible."""
     items = parse_json_items(F.col(text_col), variant_fields_schema(c.CONSENT_FIELDS))
-    parsed = parse_once(spread(lines.select(text_col)), items)
+    parsed = parse_once(lines.select(text_col), items)
     return (
         parsed.where(line_outcome(F.col(text_col), F.col(RECORD)) == LINE_OBJECT)
         .select(*[F.col(RECORD)[name].alias(name) for name in c.CONSENT_FIELDS])

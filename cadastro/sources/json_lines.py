@@ -17,6 +17,7 @@ def read_consent_files(spark: SparkSession, path: str) -> DataFrame:
     are skipped; a line that is not exactly one JSON object (text after the
     object included) becomes a record of nulls, which the null-code filter
     later removes. The schema is declared, so there is no inference pass
-    over the input, and codes keep their digits as text.
+    over the input, and codes keep their digits as text. Only a line feed ends
+    a line; a carriage return is white space inside an object.
     """
-    return consent_records(spark.read.text(path), TEXT_COLUMN)
+    return consent_records(spark.read.text(path, lineSep="\n"), TEXT_COLUMN)

@@ -18,18 +18,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; its schema comes from the file footer."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's parallelism when the scan yields fewer
-    partitions than that, before per-row work that is expensive.
-
-    A large input splits into many partitions by itself and is returned
-    unchanged; a small file with a single row group would otherwise leave
-    all of that work to one task. Streaming inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)

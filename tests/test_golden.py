@@ -76,11 +76,10 @@ def inputs(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("skew_safe", [True, False])
-def test_golden_profile(spark, inputs, skew_safe, ansi):
+def test_golden_profile(spark, inputs, ansi):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
-        result = customer_profile(*inputs, as_of="2025-01-01", skew_safe=skew_safe)
+        result = customer_profile(*inputs, as_of="2025-01-01")
         assert result.columns == list(c.PROFILE_COLUMNS)
         assert sorted(tuple(r) for r in result.collect()) == sorted(EXPECTED)
     finally:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from cadastro import reports
+from cadastro.operators.enrichment import left_enrich
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -40,48 +43,14 @@ def test_audits_are_native(spark, data_dir):
         assert not any(node in text for node in PYTHON_NODES), name
 
 
-def test_skew_safe_joins_let_adaptive_execution_split_a_hot_code(spark):
-    from pyspark.sql import functions as F
-
-    from cadastro.plans.profile import profile_from_staging
-
-    # Invented staging rows: code "hot" has 50 customer versions, 1000 consent tuples, 2 addresses.
-    def coded(n, hot):
-        return F.when(F.col("id") < hot, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
-
-    customers = spark.range(2000).select(
-        coded(2000, 50).alias("codigo_cliente"),
-        (F.lit("1990-01-01").cast("date") + F.col("id").cast("int")).alias("data_nascimento"),
-        F.lit("F").alias("sexo"),
-        F.lit("1").alias("estado_civil"),
-    )
-    consents = spark.range(5000).select(
-        coded(5000, 1000).alias("codigo_cliente"),
-        *[(F.col("id") % k).cast("int").alias(n) for k, n in
-          [(2, "flag_lgpd_call"), (3, "flag_lgpd_sms"), (5, "flag_lgpd_email"), (7, "flag_lgpd_push")]],
-    )
-    addresses = spark.range(3000).select(
-        coded(3000, 2).alias("codigo_cliente"),
-        F.concat(F.lit("city"), F.col("id").cast("string")).alias("cidade"),
-        F.lit("RS").alias("uf"),
-    )
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    saved = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        for skew_safe, split in ((True, True), (False, False)):
-            df = profile_from_staging(customers, consents, addresses, as_of="2025-01-01", skew_safe=skew_safe)
-            assert len(df.collect()) == 101_950
-            assert ("skew=true" in plan_text(df)) is split
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def test_a_hot_code_is_spread_over_tasks(spark):
+    """Invented rows: one code has 20 customer, 500 consent and 300 address rows, 3 million joined."""
+    hot = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
+
+    def rows(n, name):
+        return spark.range(2 * n).select(hot.alias("code"), F.col("id").alias(name))
+
+    joined = left_enrich(rows(20, "a"), [rows(500, "b"), rows(300, "c")], "code")
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_020
+    assert max(sizes) < 0.5 * sum(sizes)

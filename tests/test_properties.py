@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+from unittest import mock
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cadastro import columns as c
-from cadastro.operators.enrichment import left_join
+from cadastro.operators import enrichment
 from cadastro.plans import audits
 from cadastro.plans.profile import customer_profile
 from cadastro.plans.staging import clean_addresses, clean_consents, clean_customers
@@ -50,13 +51,11 @@ def bag(df):
 
 @SETTINGS
 @given(customers_st, consents_st, addresses_st)
-def test_skew_safe_join_equals_left_join(spark, customers, consents, addresses):
-    cu, co, ad = frames(spark, customers, consents, addresses)
-    assert bag(customer_profile(cu, co, ad, as_of="2025-01-01", skew_safe=True)) == bag(
-        customer_profile(cu, co, ad, as_of="2025-01-01")
-    )
-    plain = left_join(cu, co, c.CODIGO_CLIENTE)
-    assert bag(left_join(cu, co, c.CODIGO_CLIENTE, skew_safe=True)) == bag(plain)
+def test_spreading_keys_changes_no_row(spark, customers, consents, addresses):
+    tables = frames(spark, customers, consents, addresses)
+    plain = bag(customer_profile(*tables, as_of="2025-01-01"))
+    with mock.patch.object(enrichment, "ROWS_PER_TASK", 1):
+        assert bag(customer_profile(*tables, as_of="2025-01-01")) == plain
 
 
 @SETTINGS
