@@ -39,6 +39,7 @@ V_ID_CLI = "v_id_cli"
 D_DT_NASC = "d_dt_nasc"
 V_SX_CLI = "v_sx_cli"
 N_EST_CVL = "n_est_cvl"
+NM_CLI = "nm_cli"
 B_PUSH = "b_push"
 B_SMS = "b_sms"
 B_EMAIL = "b_email"

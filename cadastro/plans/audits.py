@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastro import columns as c
+from cadastro.functions.dates import AsOf, age_in_years
 from cadastro.functions.flags import is_recognised_flag
 from cadastro.functions.json_records import json_kind
 from cadastro.functions.text import strip_spaces
 from cadastro.operators.profiling import N_ROWS, N_VERSIONS, count_by, count_versions, unpivot_columns
+from cadastro.plans.current import CHANNELS
 from cadastro.sources.consent_lines import (
     LINE_BLANK,
     LINE_MALFORMED,
@@ -178,33 +180,54 @@ SUMMARY_COLUMNS = (
 )
 
 
-def profile_sentinel_summary(profile: DataFrame) -> DataFrame:
+def profile_sentinel_summary(
+    customers: DataFrame, consents: DataFrame, addresses: DataFrame, as_of: AsOf = None
+) -> DataFrame:
     """Per profile column: rows holding -1 ("no source row") and -2 ("source
-    value null"). One global aggregation with map-side combining, then nine
-    rows."""
+    value null").
+
+    Counted from the staging tables: a value of one customer, consent or address
+    row stands in as many profile rows as the code's other tables have pairs. No
+    code's rows are ever multiplied out.
+    """
+    dated = customers.where(F.col(c.DATA_NASCIMENTO).isNotNull())
+    tables = (
+        (dated.withColumn(c.IDADE, age_in_years(c.DATA_NASCIMENTO, as_of)), (c.IDADE, c.SEXO, c.ESTADO_CIVIL)),
+        (consents, c.FLAG_COLUMNS),
+        (addresses, (c.CIDADE, c.UF)),
+    )
     text = set(c.PROFILE_TEXT_COLUMNS)
-    aggs = [F.count(F.lit(1)).alias(N_ROWS)]
-    for name in SUMMARY_COLUMNS:
-        minus1 = F.lit(c.NO_MATCH_TEXT) if name in text else F.lit(c.NO_MATCH_NUMBER)
-        minus2 = F.lit(c.SOURCE_NULL_TEXT) if name in text else F.lit(c.SOURCE_NULL_NUMBER)
-        aggs.append(F.count(F.when(F.col(name) == minus1, F.lit(1))).alias(f"m1_{name}"))
-        aggs.append(F.count(F.when(F.col(name) == minus2, F.lit(1))).alias(f"m2_{name}"))
-    totals = profile.agg(*aggs)
+    counts = []
+    for i, (rows, names) in enumerate(tables):
+        sums = [F.count(F.lit(1)).alias(f"rows_{i}")]
+        for name in names:
+            value = F.coalesce(F.col(name), F.lit(c.NO_MATCH_TEXT if name in text else c.NO_MATCH_NUMBER))
+            for k, code in ((1, (c.NO_MATCH_TEXT, c.NO_MATCH_NUMBER)), (2, (c.SOURCE_NULL_TEXT, c.SOURCE_NULL_NUMBER))):
+                sums.append(F.count_if(value == F.lit(code[name not in text])).alias(f"m{k}_{name}"))
+        counts.append(rows.groupBy(c.CODIGO_CLIENTE).agg(*sums))
+    joined = counts[0].join(counts[1], c.CODIGO_CLIENTE, "left").join(counts[2], c.CODIGO_CLIENTE, "left")
+
+    one = F.lit(1).cast("bigint")
+    pairs = [F.coalesce(F.col(f"rows_{i}"), one) for i in range(3)]
+    totals = [F.sum(pairs[0] * pairs[1] * pairs[2]).alias(N_ROWS)]
+    for i, (_, names) in enumerate(tables):
+        others = pairs[(i + 1) % 3] * pairs[(i + 2) % 3]
+        for name in names:
+            # A code without rows in the table has one unmatched row there.
+            totals.append(F.sum(F.coalesce(F.col(f"m1_{name}"), one) * others).alias(f"m1_{name}"))
+            totals.append(F.sum(F.coalesce(F.col(f"m2_{name}"), F.lit(0)) * others).alias(f"m2_{name}"))
     rows = F.array(
         *[
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.col(f"m1_{name}").alias("n_minus1"),
-                F.col(f"m2_{name}").alias("n_minus2"),
+                F.coalesce(f"m1_{name}", F.lit(0)).cast("bigint").alias("n_minus1"),
+                F.coalesce(f"m2_{name}", F.lit(0)).cast("bigint").alias("n_minus2"),
             )
             for name in SUMMARY_COLUMNS
         ]
     )
-    return totals.select(F.col(N_ROWS), F.inline(rows)).select(
-        "column_name",
-        F.col(N_ROWS).cast("bigint").alias(N_ROWS),
-        F.col("n_minus1").cast("bigint"),
-        F.col("n_minus2").cast("bigint"),
+    return joined.agg(*totals).select(F.coalesce(N_ROWS, F.lit(0)).cast("bigint").alias(N_ROWS), F.inline(rows)).select(
+        "column_name", N_ROWS, "n_minus1", "n_minus2"
     )
 
 
@@ -227,7 +250,8 @@ def city_spelling_variants(addresses: DataFrame) -> DataFrame:
     """Cities that the staging table still spells in several ways.
 
     Staging strips only U+0020 padding, so tabs, line breaks, case and
-    composed versus decomposed accents keep one city apart. Spellings are
+    composed versus decomposed accents keep one city apart. Blank text is no
+    city. Spellings are
     grouped by an accent- and case-insensitive collation after removing JSON
     white space; per group with at least two spellings: the most frequent
     spelling (ties to the larger text), the number of spellings, and rows.
@@ -236,7 +260,7 @@ def city_spelling_variants(addresses: DataFrame) -> DataFrame:
     """
     per_spelling = addresses.groupBy(c.CIDADE).agg(F.count(F.lit(1)).alias("n"))
     key = F.collate(F.btrim(F.col(c.CIDADE), F.lit(" \t\n\r")), CITY_MATCH_COLLATION)
-    groups = per_spelling.where(F.col(c.CIDADE).isNotNull()).groupBy(key.alias("city_key")).agg(
+    groups = per_spelling.where(F.btrim(F.col(c.CIDADE), F.lit(" \t\n\r")) != "").groupBy(key.alias("city_key")).agg(
         F.max(F.struct(F.col("n"), F.col(c.CIDADE))).alias("main"),
         F.count(F.lit(1)).alias("n_spellings"),
         F.sum("n").cast("bigint").alias(N_ROWS),
@@ -249,33 +273,35 @@ def city_spelling_variants(addresses: DataFrame) -> DataFrame:
     )
 
 
-CHANNELS = (
-    ("call", c.FLAG_LGPD_CALL),
-    ("sms", c.FLAG_LGPD_SMS),
-    ("email", c.FLAG_LGPD_EMAIL),
-    ("push", c.FLAG_LGPD_PUSH),
-)
-
+def consent_rates_by_state(customers: DataFrame, consents: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per state and channel: customers opted in, opted out, conflicting or unknown.
 
-def consent_rates_by_state(profile: DataFrame) -> DataFrame:
-    """Per state (``uf`` as the profile holds it, codes included) and channel:
-    profile rows, distinct customers, and rows opted in (1), opted out (0) or
-    unknown (-1 / -2). Channels are named after the profile's flag columns.
-    One aggregation with map-side combining over the profile unpivoted by
-    channel."""
-    stacked = profile.select(
-        c.UF,
-        c.CODIGO_CLIENTE,
-        F.inline(F.array(*[F.struct(F.lit(name).alias("channel"), F.col(col).alias("flag")) for name, col in CHANNELS])),
+    Takes staging tables whose consents come from their own channels. Counts
+    distinct codes with a birth date; one with addresses in several states counts in
+    each, one without any under "-1". Records that hold both a yes and a no for a
+    channel are conflicting, those with neither unknown.
+    """
+    codes = customers.where(F.col(c.DATA_NASCIMENTO).isNotNull()).select(c.CODIGO_CLIENTE).distinct()
+    states = addresses.select(c.CODIGO_CLIENTE, c.UF).distinct()
+    answers = consents.groupBy(c.CODIGO_CLIENTE).agg(
+        *(F.max(F.col(flag)).alias(f"max_{name}") for name, _, flag in CHANNELS),
+        *(F.min(F.when(F.col(flag) >= 0, F.col(flag))).alias(f"min_{name}") for name, _, flag in CHANNELS),
     )
-
-    def count_if(test):
-        return F.count(F.when(test, F.lit(1))).cast("bigint")
-
-    return stacked.groupBy(c.UF, "channel").agg(
-        F.count(F.lit(1)).cast("bigint").alias(N_ROWS),
-        F.count_distinct(c.CODIGO_CLIENTE).cast("bigint").alias("n_customers"),
-        count_if(F.col("flag") == 1).alias("n_opt_in"),
-        count_if(F.col("flag") == 0).alias("n_opt_out"),
-        count_if(F.col("flag") < 0).alias("n_unknown"),
+    channels = F.array(
+        *(
+            F.struct(F.lit(name).alias("channel"), F.col(f"max_{name}").alias("most"), F.col(f"min_{name}").alias("least"))
+            for name, _, _ in CHANNELS
+        )
+    )
+    by_state = (
+        codes.join(states, c.CODIGO_CLIENTE, "left")
+        .join(answers, c.CODIGO_CLIENTE, "left")
+        .select(F.coalesce(c.UF, F.lit(c.NO_MATCH_TEXT)).alias(c.UF), F.inline(channels))
+    )
+    return by_state.groupBy(c.UF, "channel").agg(
+        F.count("*").alias("n_customers"),
+        F.count_if(F.col("least") == 1).alias("n_opt_in"),
+        F.count_if((F.col("least") == 0) & (F.col("most") == 0)).alias("n_opt_out"),
+        F.count_if((F.col("least") == 0) & (F.col("most") == 1)).alias("n_conflicting"),
+        F.count_if(F.col("least").isNull()).alias("n_unknown"),
     )

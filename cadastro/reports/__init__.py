@@ -1,9 +1,10 @@
 """Ready-to-run queries over a folder of raw extracts.
 
 Each function takes a session and the folder holding ``customer_records``,
-``consent_lines`` and ``address_records`` as Parquet, and returns a lazy
-DataFrame. Functions that depend on a reference date take ``as_of`` (today
-when omitted).
+``consent_lines`` and ``address_records`` as Parquet, and returns a DataFrame.
+Functions that take a ``target`` write their result to that folder, replacing
+its contents, and return it read back; the others are lazy. Functions that depend
+on a reference date take ``as_of`` (today when omitted).
 
 Beside each query lies ``<name>.sql``: the same result stated in DuckDB SQL
 over the three tables (registered as views under their names), used to check
@@ -15,19 +16,20 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadastro import columns as c
 from cadastro.functions.dates import AsOf, age_in_years
 from cadastro.operators import cleaning as ops
 from cadastro.operators.conform import conform
 from cadastro.operators.enrichment import left_enrich, left_join
-from cadastro.plans import audits
+from cadastro.plans import audits, current
 from cadastro.plans import profile as profiles
 from cadastro.plans import staging
 from cadastro.operators.cleaning import fill_missing_flags as mark_missing
 from cadastro.sources.consent_lines import consent_records
 from cadastro.sources.legacy_dates import read_parquet_legacy_dates, write_parquet_legacy_dates
-from cadastro.sources.sinks import new_folder, overwrite_parquet
+from cadastro.sources.sinks import overwrite_parquet
 from cadastro.sources.tables import (
     ADDRESS_RECORDS,
     CONSENT_LINES,
@@ -152,11 +154,9 @@ def customer_profile_unencoded(spark: SparkSession, tables_dir: str) -> DataFram
 # Audits --------------------------------------------------------------------
 
 
-def consent_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine malformed and code-less consent lines into their own table
-    (a new folder under the shared checkpoint folder) and return it."""
+def consent_bad_lines(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Quarantine malformed and code-less consent lines in their own table."""
     bad = audits.consent_bad_lines(read_table(spark, tables_dir, CONSENT_LINES))
-    target = new_folder(spark, "consent-bad-lines")
     overwrite_parquet(bad, target)
     return spark.read.parquet(target)
 
@@ -200,7 +200,9 @@ def profile_fanout_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_sentinel_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per profile column, rows holding the -1 and -2 codes."""
-    return audits.profile_sentinel_summary(customer_profile(spark, tables_dir, as_of))
+    return audits.profile_sentinel_summary(
+        clean_customers(spark, tables_dir), clean_consents(spark, tables_dir), clean_addresses(spark, tables_dir), as_of
+    )
 
 
 def consent_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,10 +219,8 @@ def scan_parquet_legacy_dates(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_parquet_legacy_dates(spark, table_path(tables_dir, CUSTOMER_RECORDS))
 
 
-def sink_parquet_legacy_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the customer master in the hybrid calendar to a new folder under
-    the shared checkpoint folder and return it read back."""
-    target = new_folder(spark, "customer-records-legacy")
+def sink_parquet_legacy_dates(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """The customer master written in the hybrid calendar for legacy readers."""
     write_parquet_legacy_dates(read_table(spark, tables_dir, CUSTOMER_RECORDS), target)
     return spark.read.parquet(target)
 
@@ -281,10 +281,8 @@ def fill_unmatched(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
     return ops.fill_unmatched(aged).select(*c.PROFILE_COLUMNS)
 
 
-def sink_parquet_overwrite(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Write the profile twice to one new folder under the shared checkpoint
-    folder, the second write replacing the first, and return it read back."""
-    target = new_folder(spark, "customer-profile")
+def sink_parquet_overwrite(spark: SparkSession, tables_dir: str, target: str, as_of: AsOf = None) -> DataFrame:
+    """The profile written twice, the second write replacing the first."""
     profile = customer_profile(spark, tables_dir, as_of)
     overwrite_parquet(profile, target)
     overwrite_parquet(profile, target)
@@ -297,7 +295,62 @@ def address_city_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.city_spelling_variants(clean_addresses(spark, tables_dir))
 
 
-def profile_consent_rates_by_state(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Per state and channel: profile rows and customers opted in, opted out
-    or unknown, the consent coverage a campaign can count on."""
-    return audits.consent_rates_by_state(customer_profile(spark, tables_dir, as_of))
+def profile_consent_rates_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and channel, how many customers a campaign can count on: opted
+    in, opted out, conflicting or unknown, each channel from its own field."""
+    return audits.consent_rates_by_state(
+        clean_customers(spark, tables_dir),
+        staging.clean_consents(conform_consents(spark, tables_dir, straight=True)),
+        clean_addresses(spark, tables_dir),
+    )
+
+
+# What holds now ------------------------------------------------------------------
+
+
+def profile_consent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and channel, the changes of consent in order of update time,
+    the current one marked."""
+    return current.consent_history(read_table(spark, tables_dir, CONSENT_LINES))
+
+
+def customer_golden_record(spark: SparkSession, tables_dir: str, target: str, as_of: AsOf = None) -> DataFrame:
+    """One settled record per customer code, for a campaign or CRM load."""
+    records = current.golden_records(
+        read_table(spark, tables_dir, CUSTOMER_RECORDS),
+        read_table(spark, tables_dir, ADDRESS_RECORDS),
+        profile_consent_history(spark, tables_dir),
+        as_of,
+    )
+    overwrite_parquet(records, target)
+    return spark.read.parquet(target)
+
+
+def customer_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer codes of all three extracts, grouped by the person they seem
+    to belong to, for review and merging."""
+    tables = (clean_customers, clean_consents, clean_addresses)
+    codes = [table(spark, tables_dir).select(c.CODIGO_CLIENTE) for table in tables]
+    return current.identity_map(
+        read_table(spark, tables_dir, CUSTOMER_RECORDS), codes[0].unionAll(codes[1]).unionAll(codes[2])
+    )
+
+
+def customer_profile_changes(spark: SparkSession, tables_dir: str, since: str, as_of: AsOf = None) -> DataFrame:
+    """Profile rows whose number differs between the records received before
+    ``since`` (a time with its zone) and all records, with both numbers."""
+    until = F.lit(since).cast("timestamp")
+
+    def profile(earlier: bool) -> DataFrame:
+        def rows(name: str, received: str) -> DataFrame:
+            table = read_table(spark, tables_dir, name)
+            return table.where(F.col(received) < until) if earlier else table
+
+        return profiles.customer_profile(
+            conform(rows(CUSTOMER_RECORDS, "dt_carga"), c.CUSTOMER_MAPPING),
+            conform(consent_records(rows(CONSENT_LINES, c.DT_RECEB)), c.CROSSED_CONSENT_MAPPING),
+            conform(rows(ADDRESS_RECORDS, "dt_carga"), c.ADDRESS_MAPPING),
+            as_of=as_of,
+        )
+
+    return current.row_changes(profile(earlier=True), profile(earlier=False))

@@ -53,4 +53,4 @@ groups AS (
     SELECT city_key, max({'n': n, 'cidade': cidade}) AS main, count(*) AS n_spellings, sum(n) AS n_rows
     FROM keyed GROUP BY city_key
 )
-SELECT main.cidade AS cidade, n_spellings, n_rows, main.n AS n_rows_main FROM groups WHERE n_spellings >= 2
+SELECT main.cidade AS cidade, n_spellings, n_rows, main.n AS n_rows_main FROM groups WHERE n_spellings >= 2 AND city_key <> ''

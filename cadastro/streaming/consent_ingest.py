@@ -39,7 +39,7 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 def consent_line_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the consent files appearing under ``input_dir`` (any depth)."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(input_dir)

@@ -84,10 +84,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _write_bucketed(df: DataFrame, path: str, buckets: int) -> None:
-    """One file per bucket folder, rows sorted by code for row-group skipping."""
+    """A folder per bucket, rows sorted by code for row-group skipping. Large
+    buckets are written by several tasks, small ones share a task."""
     (
         df.withColumn(BUCKET, code_bucket(F.col(c.CODIGO_CLIENTE), buckets))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .sortWithinPartitions(BUCKET, c.CODIGO_CLIENTE)
         .write.mode("overwrite")
         .partitionBy(BUCKET)

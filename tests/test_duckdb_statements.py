@@ -18,11 +18,10 @@ NAMES = sorted(
 )
 
 
-def run(spark, name, tables_dir):
+def run(spark, name, tables_dir, scratch):
     fn = getattr(reports, name)
-    if "as_of" in inspect.signature(fn).parameters:
-        return fn(spark, tables_dir, as_of=AS_OF)
-    return fn(spark, tables_dir)
+    given = {"as_of": AS_OF, "target": f"{scratch}/{name}"}
+    return fn(spark, tables_dir, **{k: v for k, v in given.items() if k in inspect.signature(fn).parameters})
 
 
 def test_every_statement_has_a_query():
@@ -31,6 +30,6 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_duckdb_statement(spark, data_dir, name, folder):
+def test_query_matches_duckdb_statement(spark, data_dir, scratch, name, folder):
     tables_dir = f"{data_dir}/{folder}"
-    assert compare(run(spark, name, tables_dir), tables_dir, reports.duckdb_statement(name)) is None
+    assert compare(run(spark, name, tables_dir, scratch), tables_dir, reports.duckdb_statement(name)) is None

@@ -105,5 +105,5 @@ def test_city_spelling_variants_group_case_accents_and_composition(spark):
             ("Canoas",), ("Canoas",), ("-2",), ("",), ("\t",)]
     df = spark.createDataFrame([("c",) + r for r in rows], "codigo_cliente string, cidade string")
     got = sorted(tuple(r) for r in city_spelling_variants(df).collect())
-    # Empty and tab-only texts are one unmerged "empty" city; Canoas has one spelling.
-    assert got == [("\t", 2, 2, 1), ("Pelotas", 5, 6, 2)]
+    # Blank texts are no city; Canoas has one spelling.
+    assert got == [("Pelotas", 5, 6, 2)]

@@ -19,6 +19,7 @@ from cadastro.streaming.profile_stream import (
     apply_consent_sets,
     compact_profile,
     consent_sets,
+    initialise_profile_store,
     current_profile,
     start_profile_stream,
 )
@@ -91,15 +92,14 @@ def test_ingest_survives_restarts_and_deduplicates_across_files(spark, scratch):
 def test_profile_stream_replaces_rows_of_named_codes(spark, scratch, conformed):
     customers, addresses = conformed
     incoming, root = os.path.join(scratch, "in"), os.path.join(scratch, "store")
-    initial = None
+    initialise_profile_store(spark, root, customers, addresses, as_of="2025-01-01", buckets=4)
+    initial = rows_of(current_profile(spark, root))
     received = []
     for number, lines in enumerate(RELEASES):
         release(incoming, number, lines)
         received += lines
         query = start_profile_stream(spark, root, customers, addresses, incoming, as_of="2025-01-01",
                                      available_now=True, buckets=4)
-        if initial is None:
-            initial = rows_of(current_profile(spark, root))
         query.awaitTermination()
         expected = batch_profile(spark, received, customers, addresses)
         assert rows_of(current_profile(spark, root)) == rows_of(expected)
