@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Bytes of text that are worked on at once; a longer text makes a piece of its own.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return and space.
 SPACES = b"\t\n\v\f\r "
