@@ -213,20 +213,31 @@ def _compare_windows(size: int):
     return lambda batches: _batches(repeats(batches), _RANGE, 50_000)
 
 
+def _per_row(spans: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Starts and numbers of windows of each row's ranges; a null list has none."""
+    marks = spans.offsets.to_pylist()
+    starts, windows = (spans.values.field(n).to_numpy(zero_copy_only=False) for n in ("start", "windows"))
+    return [(starts[a:b], windows[a:b]) for a, b in zip(marks, marks[1:], strict=False)]
+
+
 def _remove(size: int, with_text: bool):
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row in _rows(batches):
-            text = _unpack(row)
-            change = np.zeros(len(text) + 1, np.int64)
-            for r in (row["repeats"] or []) + (row["windows"] or []):
-                if r["start"] < len(text):
-                    change[r["start"]] += 1
-                    change[min(r["start"] + r["windows"] - 1 + size, len(text))] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            key = None if row["key"] == _FIRST else row["key"]
-            yield key, len(text), len(text) - len(kept), spans, sha256(kept).hexdigest(), kept if with_text else None
+        for batch in batches:
+            found = zip(_per_row(batch.column("repeats")), _per_row(batch.column("windows")), strict=True)
+            for i, ranges in enumerate(found):
+                text = _unpack({name: batch.column(name)[i].as_py() for name in ("packed", "n_bytes")})
+                change = np.zeros(len(text) + 1, np.int64)
+                for starts, windows in ranges:
+                    np.add.at(change, np.minimum(starts, len(text)), 1)
+                    np.subtract.at(change, np.minimum(starts + windows - 1 + size, len(text)), 1)
+                gone = np.cumsum(change[:-1]) > 0
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                key = batch.column("key")[i].as_py()
+                yield (
+                    None if key == _FIRST else key, len(text), len(text) - len(kept), spans,
+                    sha256(kept).hexdigest(), kept if with_text else None,
+                )
 
     return lambda batches: _batches(results(batches), _RESULT, 500)
 
