@@ -13,6 +13,7 @@ ROWS_PER_TASK = 1 << 18
 #: Most keys that are spread. Any other key then has less than this fraction of all joined rows.
 SPREAD_KEYS = 10_000
 SALT = "_salt"
+SALTS = "_salts"
 
 
 def left_join(base: DataFrame, side: DataFrame, key: str) -> DataFrame:
@@ -39,19 +40,21 @@ def left_enrich(base: DataFrame, sides: Sequence[DataFrame], key: str) -> DataFr
     salts = _salts([base, *sides], key)
     result = base
     for i, side in enumerate(sides, 1):
-        number = F.coalesce(F.col(f"salts_{i}"), F.lit(1))
-        own = salts.select(key, f"salts_{i}")
-        dealt = result.join(own, key, "left").withColumn(SALT, F.pmod(F.xxhash64(*result.columns), number))
-        copies = side.join(own, key, "left").withColumn(
+        number = F.coalesce(F.col(SALTS)[i - 1], F.lit(1))
+        dealt = result.join(salts, key, "left").withColumn(SALT, F.pmod(F.xxhash64(*result.columns), number))
+        copies = side.join(salts, key, "left").withColumn(
             SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), number - 1))
         )
-        joined = dealt.drop(f"salts_{i}").join(copies.drop(f"salts_{i}"), [key, SALT], "left")
+        joined = dealt.drop(SALTS).join(copies.drop(SALTS), [key, SALT], "left")
         result = joined.drop(SALT)
     return result
 
 
 def _salts(tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """``(key, salts_1, salts_2, ...)``, one for each join, for the keys with the most joined rows."""
+    """``(key, _salts)`` with a number for each join, for the keys with the most joined rows.
+
+    One array holds them all, so that every join reads the same broadcast table.
+    """
 
     def ones(at: int) -> list[Column]:
         return [F.lit(int(i == at)).cast("bigint").alias(f"n_{i}") for i in range(len(tables))]
@@ -67,5 +70,5 @@ def _salts(tables: Sequence[DataFrame], key: str) -> DataFrame:
         .orderBy(F.desc("joined"), key)
         .limit(SPREAD_KEYS)
     )
-    numbers = (F.ceil(p / ROWS_PER_TASK).cast("bigint").alias(f"salts_{i}") for i, p in enumerate(products[1:], 1))
-    return F.broadcast(most.select(key, *numbers))
+    numbers = F.array(*(F.ceil(p / ROWS_PER_TASK).cast("bigint") for p in products[1:]))
+    return F.broadcast(most.select(key, numbers.alias(SALTS)))
