@@ -8,12 +8,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadastro import columns as c
 from cadastro.operators.conform import conform
 from cadastro.plans.profile import customer_profile
-from cadastro.plans.staging import clean_consents
+from cadastro.plans.staging import clean_addresses, clean_consents, clean_customers
 from cadastro.sources.consent_lines import consent_records
+from cadastro.streaming import profile_stream
 from cadastro.streaming.consent_ingest import read_consent_table, start_consent_ingest
 from cadastro.streaming.profile_stream import (
     apply_consent_sets,
@@ -127,3 +129,23 @@ def test_replayed_batch_leaves_one_copy(spark, scratch, conformed):
                "addresses": spark.read.parquet(os.path.join(root, "addresses")).drop("bucket").schema}
     apply_consent_sets(spark, root, sets, 0, settings, schemas)
     assert rows_of(current_profile(spark, root)) == before
+
+
+def test_small_batch_reads_only_the_buckets_of_its_codes(spark, scratch, conformed, monkeypatch):
+    customers, addresses = conformed
+    settings = initialise_profile_store(spark, scratch, customers, addresses, as_of="2025-01-01", buckets=64)
+    schemas = {"customers": clean_customers(customers).schema, "addresses": clean_addresses(addresses).schema}
+    read, read_buckets = {}, profile_stream._read_buckets
+
+    def recorded(session, path, schema, buckets):
+        read[os.path.basename(path)] = buckets
+        return read_buckets(session, path, schema, buckets)
+
+    monkeypatch.setattr(profile_stream, "_read_buckets", recorded)
+    sets = consent_sets(lines_frame(spark, RELEASES[0][:1]).withColumnRenamed("tx_linha", "value"))
+    apply_consent_sets(spark, scratch, sets, 0, settings, schemas)
+    own = spark.range(1).select(profile_stream.code_bucket(F.lit("c01"), 64)).first()[0]
+    assert read == {"customers": [own], "addresses": [own]}
+    assert len(settings["customer_buckets"]) > 1
+    expected = batch_profile(spark, RELEASES[0][:1], customers, addresses)
+    assert rows_of(current_profile(spark, scratch)) == rows_of(expected)
