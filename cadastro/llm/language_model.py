@@ -1,76 +1,67 @@
 """A Katz backoff language model: counted, stored and applied with Spark.
 
-The model predicts each word from up to ``order - 1`` words before it. Counts of
-word runs ("grams") lie in one table per order. Small counts are discounted by
-Good-Turing, and what a context's discounted followers leave over goes to the next
-shorter context by a backoff weight that makes the probabilities add up to one
-exactly.
-
-All words of the corpus are counted and known. Longer grams, and the table that each
-task holds to look words up, are kept from a share of ``min_share`` of all tokens on.
-There can't be more than ``1 / min_share`` such grams of one order, whatever the size
-of the corpus. Rarer words are looked up by a join.
+The model predicts each word from up to ``order - 1`` words before it. Counts of word
+runs ("grams") are discounted by Good-Turing, and what a context's discounted followers
+leave over goes to the next shorter context by a backoff weight that makes the
+probabilities add up to one exactly. Longer grams count from ``min_count`` occurrences
+on, at every size of the corpus; single words always do.
+
+Katz's recursion for a token takes the longest gram that the model knows, and a backoff
+weight for each context it had to shorten. So each gram has a fixed worth: its log
+probability less what the recursion would have given without it, plus its backoff weight
+as a context. A text's log probability is the sum of the worths of all its grams, which
+is a join and a sum. Very common grams are looked up in a table that each task holds;
+there can't be more than ``1 / COMMON_SHARE`` of them of one length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cadastro.llm.text_batches import LOWER, RangeHashes, Texts, pieces
 
 ORDER = 3
-MIN_SHARE = 1e-6
+#: Occurrences from which grams of two and more words are kept.
+MIN_COUNT = 2
+#: Grams with this share of all tokens are looked up without a join.
+COMMON_SHARE = 1e-6
 #: Counts up to this one are discounted.
 SMALL = 5
 #: The token that ends each text and stands before its first word.
 END = np.int64(1)
-#: Distinct grams that a task gathers before it hands them on.
-_HELD = 2_000_000
 
 
 @dataclass
-class Level:
-    """The kept grams of one order: sorted keys, counts, log10 probabilities and backoff weights.
+class Model:
+    """Where the tables of a model lie, and what holds for all words.
 
-    A gram's key joins the numbers of its first and its last words' grams one order
-    below; for single words it is the word's hash.
+    ``worths`` has for each gram what it adds to ``score``, ``base`` and ``known`` of a
+    text whose words all counted as unseen before.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    log_p: np.ndarray
-    backoff: np.ndarray
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key's gram, or -1."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-
-@dataclass
-class Model:
-    """The kept grams by order, and how single words of any count are judged."""
-
     folder: str
+    order: int
     tokens: int
     distinct: int
-    discounts: np.ndarray
-    scale: float
     unseen: float
-    levels: list[Level] = field(default_factory=list)
 
-    def word_log_p(self, counts: Column) -> Column:
-        """log10 probability of a word with a count, outside any context."""
-        discount = F.coalesce(F.get(F.lit(self.discounts.tolist()), counts.cast("int")), F.lit(1.0))
-        return F.log10(counts * discount * self.scale)
+    @property
+    def worths(self) -> str:
+        return f"{self.folder}/worths"
+
+    def level(self, length: int) -> str:
+        """Grams of one length with their counts and log10 probabilities."""
+        return f"{self.folder}/level-{length}"
+
+    def contexts(self, length: int) -> str:
+        """Backoff weights of the contexts of that many words."""
+        return f"{self.folder}/contexts-{length}"
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -101,187 +92,194 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, np.arange(len(tokens)) - first[owner], owner
 
 
-def _grams(tokens: np.ndarray, before: np.ndarray, levels: list[Level]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order: the gram that ends at each token, its context's, and its key one order up.
+def _grams(tokens: np.ndarray, before: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length: the tokens at which grams end, and the grams' contexts, suffixes and ids.
 
-    Numbers are -1 where there is none. A text's first token has the end token as
-    its only context.
+    A gram's context lacks its last word and its suffix its first; both are ids one
+    length below. A text's first token has the end token as its only context.
     """
-    found = levels[0].find(tokens)
-    start = int(levels[0].find(np.array([END]))[0])
-    for n, level in enumerate(levels, 1):
-        context = np.concatenate(([-1], found[:-1]))
-        context = np.where(before == 0, start if n == 1 else -1, context)
-        keys = np.where((context >= 0) & (found >= 0), (context << 32) | found, -1)
-        yield found, context, keys
-        if n < len(levels):
-            found = levels[n].find(keys)
-            found[keys < 0] = -1
+    at, ids = np.arange(len(tokens)), tokens
+    yield at, np.zeros_like(tokens), tokens, tokens
+    context = np.where(before == 0, END, np.roll(tokens, 1))
+    for length in range(2, order + 1):
+        suffix, turn = ids, np.uint64(_turn(length))
+        bits = suffix.view(np.uint64)
+        ids = context ^ (bits << turn | bits >> np.uint64(64 - turn)).view(np.int64)
+        yield at, context[at], suffix[at], ids[at]
+        context = np.roll(ids, 1)
+        at = at[before[at] > length - 2]
 
 
-def _count(docs: DataFrame, text: str, levels) -> DataFrame:
-    """``(gram, n)`` for the grams one order above ``levels``, or for all words."""
+def _turn(length: int) -> int:
+    """By how many bits a suffix is rotated in the id of a gram; differs so that inner words don't cancel out."""
+    return 7 * length % 64
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = levels.value if levels else []
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for piece in pieces(batch, 0):
-                tokens, before, _ = _tokens(Texts(piece.column(0)))
-                if known:
-                    *_, (_, _, tokens) = _grams(tokens, before, known)
-                    tokens = tokens[tokens >= 0]
-                held.append(np.unique(tokens, return_counts=True))
-                if sum(len(keys) for keys, _ in held) > _HELD:
-                    held = [_merged(held)]
-                    if len(held[0][0]) > _HELD // 2:
-                        yield _batch(held.pop())
-        if held:
-            yield _batch(_merged(held))
 
-    counted = docs.select(text).mapInArrow(run, "gram bigint, n bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
+def _gram_id(length: int) -> Column:
+    """The id that ``_grams`` gives, from ``context`` and ``suffix``."""
+    turn, suffix = _turn(length), F.col("suffix")
+    turned = F.shiftleft(suffix, turn).bitwiseOR(F.shiftrightunsigned(suffix, 64 - turn))
+    return F.col("context").bitwiseXOR(turned)
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+def _count(docs: DataFrame, text: str, order: int) -> DataFrame:
+    """``(length, context, suffix, n)`` for all grams of up to ``order`` words."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, 0):
+                tokens, before, _ = _tokens(Texts(piece.column(0)))
+                for length, (_, context, suffix, ids) in enumerate(_grams(tokens, before, order), 1):
+                    _, first, times = np.unique(ids, return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.full(len(first), length, np.int8)),
+                            pa.array(context[first]),
+                            pa.array(suffix[first]),
+                            pa.array(times.astype(np.int64)),
+                        ],
+                        names=["length", "context", "suffix", "n"],
+                    )
 
-def _batch(counted: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counted[0], pa.int64()), pa.array(counted[1], pa.int64())], ["gram", "n"])
+    found = docs.select(text).mapInArrow(run, "length tinyint, context bigint, suffix bigint, n bigint")
+    return found.groupBy("length", "context", "suffix").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER, min_share: float = MIN_SHARE) -> Model:
-    """A model of the texts of ``docs``; its counts are written below ``folder``, one table per order.
+def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER, min_count: int = MIN_COUNT) -> Model:
+    """A model of the texts of ``docs``, whose tables are written below ``folder``.
 
     Null texts count as empty, which is an end token alone. Without any rows the
     model knows no words.
     """
     spark = docs.sparkSession
-    model, threshold, levels = None, 1.0, None
-    for n in range(1, order + 1):
-        table = f"{folder}/order={n}"
-        _count(docs, text, levels).write.parquet(table)
-        grams = spark.read.parquet(table)
-        small = {r["n"]: r["count"] for r in grams.where(F.col("n") <= SMALL + 1).groupBy("n").count().collect()}
-        if model is None:
-            tokens, distinct = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-            model = _word_model(folder, tokens, distinct, small)
-            threshold = max(1.0, min_share * tokens)
-        kept = grams.where(F.col("n") >= threshold).toPandas().sort_values("gram")
-        keys, counts = kept["gram"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-        model.levels.append(_level(keys, counts, model, discounts(small)))
-        levels = spark.sparkContext.broadcast(model.levels)
+    seen = Observation()
+    figures = [
+        F.count_if((F.col("length") == length) & (F.col("n") == r)).alias(f"{length}:{r}")
+        for length in range(1, order + 1)
+        for r in range(1, SMALL + 2)
+    ]
+    words = F.col("length") == 1
+    figures += [F.sum(F.when(words, F.col("n"))).alias("tokens"), F.count_if(words).alias("distinct")]
+    counted = _count(docs, text, order).observe(seen, *figures)
+    counted.where(words | (F.col("n") >= min_count)).write.partitionBy("length").parquet(f"{folder}/counts")
+    totals = seen.get
+    small = [{r: totals[f"{length}:{r}"] for r in range(1, SMALL + 2)} for length in range(1, order + 1)]
+
+    schema = "context bigint, suffix bigint, n bigint, length int"
+    counts = spark.read.schema(schema).parquet(f"{folder}/counts")
+    model, log_p = _word_model(folder, order, totals["tokens"] or 0, totals["distinct"], small[0])
+    counts.where("length = 1").select(F.col("suffix").alias("gram"), "n", log_p.alias("log_p")).write.parquet(model.level(1))
+    for length in range(2, order + 1):
+        _add_level(model, length, counts.where(F.col("length") == length), discounts(small[length - 1]))
+    _worths(spark, model).write.parquet(model.worths)
     return model
 
 
-def _word_model(folder: str, tokens: int, distinct: int, small: dict[int, int]) -> Model:
-    """Words' probabilities: what discounting takes off is shared by unseen words, as many as were seen once."""
+def _word_model(folder: str, order: int, tokens: int, distinct: int, small: dict[int, int]) -> tuple[Model, Column]:
+    """The model and its words' log10 probabilities.
+
+    What discounting takes off is shared by unseen words, as many as were seen once.
+    """
     factors = discounts(small)
-    taken = sum(small.get(r, 0) * r * (1 - factors[r]) for r in range(1, SMALL + 1))
+    taken = sum(small[r] * r * (1 - factors[r]) for r in range(1, SMALL + 1))
     left = max(taken / tokens, 1 / (tokens + 1)) if tokens else 1.0
-    scale = (1 - left) / (tokens - taken) if tokens else 0.0
-    return Model(folder, tokens, distinct, factors, scale, float(np.log10(left / max(small.get(1, 0), 1))))
-
-
-def _level(keys: np.ndarray, counts: np.ndarray, model: Model, factors: np.ndarray) -> Level:
-    """Probabilities of one order's grams; sets the backoff weights of the order below."""
-    reduced = counts * np.where(counts <= SMALL, factors[np.minimum(counts, SMALL)], 1.0)
-    level = Level(keys, counts, np.zeros(len(keys)), np.zeros(len(keys)))
-    if not model.levels:
-        level.log_p = np.log10(reduced * model.scale)
-        return level
-    below = model.levels[-1]
-    context, shorter = keys >> 32, keys & 0xFFFFFFFF
-    size = len(below.keys)
-    total = np.bincount(context, reduced, size)
-    seen = total > 0
-    left = np.ones(size)
-    left[seen] = np.maximum(1 - total[seen] / below.counts[seen], 1 / (below.counts[seen] + 1))
-    level.log_p = np.log10(reduced / total[context] * (1 - left[context]))
-    rest = 1 - np.bincount(context, 10 ** below.log_p[shorter], size)
-    below.backoff = np.log10(left / np.maximum(rest, 1e-12))
-    return level
-
-
-def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
+    scale = (1 - left) / (tokens - taken) if tokens else 1.0
+    unseen = float(np.log10(left / max(small[1], 1)))
+    return Model(folder, order, tokens, distinct, unseen), F.log10(_discounted(factors) * scale)
+
+
+def _discounted(factors: np.ndarray) -> Column:
+    return F.col("n") * F.when(F.col("n") <= SMALL, F.get(F.lit(factors.tolist()), F.col("n").cast("int"))).otherwise(1.0)
+
+
+def _add_level(model: Model, length: int, grams: DataFrame, factors: np.ndarray) -> None:
+    """Write the probabilities of grams of one length, and the backoff weights of their contexts."""
+    spark = grams.sparkSession
+    below = spark.read.parquet(model.level(length - 1))
+    shorter = below.select(F.col("gram").alias("suffix"), F.col("log_p").alias("shorter"))
+    grams = grams.join(shorter, "suffix").withColumn("reduced", _discounted(factors))
+    left = F.greatest(1 - F.col("total") / F.col("times"), 1 / (F.col("times") + 1))
+    (
+        grams.groupBy("context")
+        .agg(F.sum("reduced").alias("total"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("covered"))
+        .join(below.select(F.col("gram").alias("context"), F.col("n").alias("times")), "context")
+        .select("context", "total", left.alias("left"), F.log10(left / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("backoff"))
+        .write.parquet(model.contexts(length - 1))
+    )
+    log_p = F.log10(F.col("reduced") / F.col("total") * (1 - F.col("left")))
+    (
+        grams.join(spark.read.parquet(model.contexts(length - 1)), "context")
+        .select(_gram_id(length).alias("gram"), "n", log_p.alias("log_p"), (log_p - F.col("backoff") - F.col("shorter")).alias("gain"))
+        .write.parquet(model.level(length))
+    )
+
+
+def _worths(spark, model: Model) -> DataFrame:
+    """What each gram adds to the figures of a text; see ``Model``."""
+    none = F.lit(0.0)
+    half = float(np.log10(0.5))
+    rows = spark.read.parquet(model.level(1)).select(
+        "gram", "n", F.lit(1).alias("known"), (F.log10(F.col("n") + 0.5) - half).alias("base"), (F.col("log_p") - model.unseen).alias("score")
+    )
+    for length in range(2, model.order + 1):
+        level, contexts = spark.read.parquet(model.level(length)), spark.read.parquet(model.contexts(length - 1))
+        rows = rows.unionAll(level.select("gram", "n", F.lit(0), none, "gain"))
+        rows = rows.unionAll(contexts.select("context", F.lit(0), F.lit(0), none, "backoff"))
+    sums = [F.sum(c).alias(c) for c in ("known", "base", "score")]
+    return rows.groupBy("gram").agg(F.max("n").alias("n"), *sums)
+
+
+def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", common_share: float = COMMON_SHARE) -> DataFrame:
     """``(key, n_tokens, n_known, base_score, score)`` for each key of ``docs``.
 
     ``score`` is the log10 probability of the text with its end, ``base_score`` that
     under single-word counts with half an occurrence added to each. Rows that
     repeat a key are summed up; a null text is an end token alone.
     """
-    spark = docs.sparkSession
-    levels = spark.sparkContext.broadcast(model.levels)
-    unseen, half = model.unseen, float(np.log10(0.5))
-    norm = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    spark, order, unseen = docs.sparkSession, model.order, model.unseen
+    worths = spark.read.parquet(model.worths)
+    frequent = F.col("n") >= max(1.0, common_share * model.tokens)
+    table = worths.where(frequent).drop("n").toPandas().sort_values("gram")
+    common = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("gram", "known", "base", "score")])
+    base = float(np.log10(0.5) - np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    totals = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, *worth = common.value
+        padded = np.append(grams, 0)
         for batch in batches:
             for piece in pieces(batch, 1):
-                yield _scored(piece, levels.value, unseen, half, norm)
+                tokens, before, owner = _tokens(Texts(piece.column(1)))
+                rows = piece.num_rows
+                n = np.bincount(owner, minlength=rows)
+                sums = [np.zeros(rows), n * base, n * unseen]
+                for at, _, _, ids in _grams(tokens, before, order):
+                    place = np.searchsorted(grams, ids)
+                    held = (padded[place] == ids) & (place < len(grams))
+                    for total, values in zip(sums, worth, strict=True):
+                        total += np.bincount(owner[at[held]], values[place[held]], rows)
+                    other = pa.array(owner[at[~held]])
+                    yield _rows(piece.column(0).take(other), pa.array(ids[~held]), pa.nulls(len(other), totals))
+                figures = [pa.array(n.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+                yield _rows(piece.column(0), pa.nulls(rows, pa.int64()), pa.StructArray.from_arrays(figures, fields=list(totals)))
 
     parts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {parts.schema['key'].dataType.simpleString()}, word bigint, times bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    rows = parts.mapInArrow(run, schema).withColumn("word", F.coalesce("word", F.xxhash64("key")))
-    common = int(model.levels[0].counts.min()) if len(model.levels[0].counts) else 1
-    rare = spark.read.parquet(f"{model.folder}/order=1").where(F.col("n") < common)
-    times = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
-    return (
-        rows.join(rare.withColumnRenamed("gram", "word"), "word", "left")
-        .groupBy("key")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + times).alias("n_known"),
-            F.sum(F.col("base_score") + F.coalesce(times * (F.log10(F.col("n") + 0.5) - half), F.lit(0.0))).alias("base_score"),
-            F.sum(F.col("score") + F.coalesce(times * (model.word_log_p(F.col("n")) - unseen), F.lit(0.0))).alias("score"),
-        )
-        .withColumnRenamed("key", key)
-    )
+    kind = parts.schema["key"].dataType.simpleString()
+    schema = f"key {kind}, gram bigint, totals struct<tokens: bigint, known: bigint, base: double, score: double>"
+    rare = worths.where(~frequent).drop("n").hint("shuffle_hash")
+    # Rows with a text's totals have no gram; a hash of their key deals them out evenly.
+    found = parts.mapInArrow(run, schema).withColumn("gram", F.coalesce("gram", F.xxhash64("key"))).join(rare, "gram", "left")
 
+    def total(name: str) -> Column:
+        return F.sum(F.coalesce(F.col(f"totals.{name}"), F.col(name)))
 
-def _scored(piece: pa.RecordBatch, levels: list[Level], unseen: float, half: float, norm: float) -> pa.RecordBatch:
-    """A row for each text with its sums, and one for each of its words that the table of common words lacks.
+    return found.groupBy("key").agg(
+        F.sum("totals.tokens").alias("n_tokens"),
+        total("known").alias("n_known"),
+        total("base").alias("base_score"),
+        total("score").alias("score"),
+    ).withColumnRenamed("key", key)
 
-    Such words are taken as unseen here; those that the join finds are corrected there.
-    """
-    texts = Texts(piece.column(1))
-    tokens, before, owner = _tokens(texts)
-    log_p = None
-    for n, (found, context, _) in enumerate(_grams(tokens, before, levels)):
-        level = levels[n]
-        held = found >= 0
-        if log_p is None:
-            known = held
-            log_p = np.where(held, level.log_p[found] if len(level.keys) else unseen, unseen)
-            base = np.where(held, np.log10(level.counts[found] + 0.5) if len(level.keys) else half, half) - norm
-        else:
-            log_p = np.where(held, level.log_p[found], log_p + weight) if len(level.keys) else log_p + weight
-        weight = np.where(context >= 0, level.backoff[context], 0.0) if len(level.keys) else 0.0
-
-    rows = len(texts)
-    other = np.flatnonzero(~known)
-    order = other[np.lexsort((tokens[other], owner[other]))]
-    word, text = tokens[order], owner[order]
-    new = np.concatenate(([True], (word[1:] != word[:-1]) | (text[1:] != text[:-1])))[: len(order)]
-    at = np.flatnonzero(new)
-    times = np.diff(np.append(at, len(order)))
-    zeros = np.zeros(len(at))
-
-    def sums(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values, rows)
-
-    return pa.RecordBatch.from_arrays(
-        [
-            piece.column(0).take(pa.array(np.concatenate((np.arange(rows), text[at])))),
-            pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(word[at], pa.int64())]),
-            pa.array(np.concatenate((np.zeros(rows, np.int64), times)), pa.int64()),
-            *(
-                pa.array(np.concatenate((sums(values), zeros)).astype(np.int64), pa.int64())
-                for values in (np.ones(len(owner)), known)
-            ),
-            *(pa.array(np.concatenate((sums(values), zeros)), pa.float64()) for values in (base, log_p)),
-        ],
-        names=["key", "word", "times", "n_tokens", "n_known", "base_score", "score"],
-    )
+
+def _rows(keys: pa.Array, grams: pa.Array, totals: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([keys, grams, totals], names=["key", "gram", "totals"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadastro.llm import repeats
 from cadastro.operators.components import connected_components
 from cadastro.llm.decontamination import find_benchmark_passages
-from cadastro.llm.language_model import score, train
+from cadastro.llm.language_model import discounts, score, train
 from cadastro.llm.repetition import rate_repetition
 from cadastro.llm.simhash import hex_fingerprint, link_fingerprints, near_duplicates
 
@@ -199,16 +199,56 @@ def test_scores_and_normalised_backoff(spark, scratch):
     assert scored[3].score > scored[3].base_score
 
     # After every context the followers' probabilities and the backed-off rest add up to one.
-    words = model.levels[0]
-    probabilities = [{k: 10**p for k, p in zip(words.keys, words.log_p, strict=True)}]
-    unseen = 1 - sum(probabilities[0].values())
-    assert 0 < unseen < 0.5
-    for below, level in zip(model.levels, model.levels[1:], strict=False):
-        for context in np.unique(level.keys >> 32):
-            own = level.keys >> 32 == context
-            left = 1 - (10 ** level.log_p[own]).sum()
-            shorter = 1 - (10 ** below.log_p[level.keys[own] & 0xFFFFFFFF]).sum()
-            assert 0 < left == pytest.approx(10 ** below.backoff[context] * shorter)
+    followers = [*(w for w in counts if w != "<end>"), "zz"]
+    contexts = ["", "a", "b", "a b", "b a", "zz", "zz a", "d"]
+    rows = [(i, f"{c} {w}") for i, (c, w) in enumerate((c, w) for c in contexts for w in ["", *followers])]
+    got = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, DOC), model).collect()}
+    katz = brute_force_katz(texts, order=3, min_count=2)
+    for i, text in rows:
+        assert got[i] == pytest.approx(katz(lower(text).split())[0])
+    for context in contexts:
+        following = [10 ** katz(context.split(), w) for w in [*followers[:-1], "<end>"]]
+        unseen = 10 ** katz(context.split(), "zz")
+        assert sum(following) + unseen * max(sum(n == 1 for n in counts.values()), 1) == pytest.approx(1)
+
+
+def brute_force_katz(texts, order, min_count):
+    """Katz's recursion, token by token: of a text, or of one word after a context."""
+    grams = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        padded = ["<end>", *re.findall(WORD, lower(text)), "<end>"]
+        grams[1].update((w,) for w in padded[1:])
+        for n in range(2, order + 1):
+            grams[n].update(tuple(padded[i : i + n]) for i in range(len(padded) - n + 1))
+    factors = [discounts(Counter(g.values())) for g in grams]
+    tokens, once = sum(grams[1].values()), sum(n == 1 for n in grams[1].values())
+
+    def reduced(gram):
+        n = grams[len(gram)][gram]
+        return n * (factors[len(gram)][n] if n <= 5 else 1)
+
+    words_total = sum(reduced(g) for g in grams[1])
+    words_left = max(1 - words_total / tokens, 1 / (tokens + 1))
+
+    def probability(gram):
+        if len(gram) == 1:
+            return reduced(gram) / words_total * (1 - words_left) if grams[1][gram] else words_left / max(once, 1)
+        context = gram[:-1]
+        after = [g for g, n in grams[len(gram)].items() if g[:-1] == context and n >= min_count]
+        if not after:
+            return probability(gram[1:])
+        total, times = sum(map(reduced, after)), grams[len(context)][context]
+        left = max(1 - total / times, 1 / (times + 1))
+        if gram in after:
+            return reduced(gram) / total * (1 - left)
+        return left / (1 - sum(probability(g[1:]) for g in after)) * probability(gram[1:])
+
+    def log_p(words, following=None):
+        padded = ["<end>", *words, following or "<end>"]
+        each = [math.log10(probability(tuple(padded[max(0, i - order + 1) : i + 1]))) for i in range(1, len(padded))]
+        return each[-1] if following else (sum(each),)
+
+    return log_p
 
 
 def test_held_out_texts_score_better_than_by_word_counts(spark, data_dir, scratch):
@@ -218,13 +258,13 @@ def test_held_out_texts_score_better_than_by_word_counts(spark, data_dir, scratc
     assert total[0] > total[1]
 
 
-def test_rare_words_are_joined(spark, scratch):
-    """A model that holds few words in its table scores single words like one that holds all."""
+def test_rare_grams_are_joined(spark, scratch):
+    """Scores don't depend on which grams are common enough to be looked up without a join."""
     docs = spark.createDataFrame([(i, f"common word{i % 7} common") for i in range(40)], DOC)
-    every, few = (train(docs, f"{scratch}/{n}", order=1, min_share=n) for n in (1e-6, 0.1))
-    assert len(few.levels[0].keys) < len(every.levels[0].keys)
-    a, b = ({r.doc_id: r for r in score(docs, m).collect()} for m in (every, few))
-    assert all(tuple(a[k])[:3] == tuple(b[k])[:3] and a[k].score == pytest.approx(b[k].score) for k in a)
+    model = train(docs, f"{scratch}/model")
+    every, few, none = ({r.doc_id: r for r in score(docs, model, common_share=n).collect()} for n in (1e-6, 0.1, 2))
+    for other in (few, none):
+        assert all(tuple(a)[:3] == tuple(other[k])[:3] and tuple(a)[3:] == pytest.approx(tuple(other[k])[3:]) for k, a in every.items())
 
 
 def test_empty_tables_and_clashing_columns(spark, scratch):
