@@ -12,31 +12,54 @@ probability less what the recursion would have given without it, plus its backof
 as a context. A text's log probability is the sum of the worths of all its grams, which
 is a join and a sum. Very common grams are looked up in a table that each task holds;
 there can't be more than ``1 / COMMON_SHARE`` of them of one length.
+
+A corpus has nearly as many different grams as tokens, so they are counted and joined in
+``PARTS`` rounds, each with its own share of the grams. Only one round's shuffle takes up
+disk at a time.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.llm.text_batches import LOWER, RangeHashes, Texts, pieces
+from cadastro.sources.sinks import new_folder
 
 ORDER = 3
 #: Occurrences from which grams of two and more words are kept.
 MIN_COUNT = 2
 #: Grams with this share of all tokens are looked up without a join.
 COMMON_SHARE = 1e-6
+#: Rounds in which grams are counted and joined.
+PARTS = 3
 #: Counts up to this one are discounted.
 SMALL = 5
 #: The token that ends each text and stands before its first word.
 END = np.int64(1)
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files when it ends; only for queries that run once."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 @dataclass
 class Model:
     """Where the tables of a model lie, and what holds for all words.
@@ -122,15 +145,17 @@ def _gram_id(length: int) -> Column:
     return F.col("context").bitwiseXOR(turned)
 
 
-def _count(docs: DataFrame, text: str, order: int) -> DataFrame:
-    """``(length, context, suffix, n)`` for all grams of up to ``order`` words."""
+def _count(docs: DataFrame, text: str, order: int, part: int) -> DataFrame:
+    """``(length, context, suffix, n)`` for one part of the grams of up to ``order`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, 0):
                 tokens, before, _ = _tokens(Texts(piece.column(0)))
                 for length, (_, context, suffix, ids) in enumerate(_grams(tokens, before, order), 1):
-                    _, first, times = np.unique(ids, return_index=True, return_counts=True)
+                    own = np.flatnonzero(ids % PARTS == part)
+                    _, first, times = np.unique(ids[own], return_index=True, return_counts=True)
+                    first = own[first]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(np.full(len(first), length, np.int8)),
@@ -152,26 +177,34 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER,
     model knows no words.
     """
     spark = docs.sparkSession
-    seen = Observation()
-    figures = [
+    words = F.col("length") == 1
+    figures = [F.sum(F.when(words, F.col("n"))).alias("tokens"), F.count_if(words).alias("distinct")]
+    figures += [
         F.count_if((F.col("length") == length) & (F.col("n") == r)).alias(f"{length}:{r}")
         for length in range(1, order + 1)
         for r in range(1, SMALL + 2)
     ]
-    words = F.col("length") == 1
-    figures += [F.sum(F.when(words, F.col("n"))).alias("tokens"), F.count_if(words).alias("distinct")]
-    counted = _count(docs, text, order).observe(seen, *figures)
-    counted.where(words | (F.col("n") >= min_count)).write.partitionBy("length").parquet(f"{folder}/counts")
-    totals = seen.get
+    totals: Counter[str] = Counter()
+    with _shuffles_removed(spark):
+        for part in range(PARTS):
+            seen = Observation()
+            kept = _count(docs, text, order, part).observe(seen, *figures).where(words | (F.col("n") >= min_count))
+            kept.write.partitionBy("length").parquet(f"{folder}/counts/part={part}")
+            totals.update({name: n or 0 for name, n in seen.get.items()})
+        return _model(spark, folder, order, totals)
+
+
+def _model(spark: SparkSession, folder: str, order: int, totals: Counter[str]) -> Model:
+    """The model of the counted grams; ``totals`` has tokens, distinct words and counts of counts."""
     small = [{r: totals[f"{length}:{r}"] for r in range(1, SMALL + 2)} for length in range(1, order + 1)]
 
-    schema = "context bigint, suffix bigint, n bigint, length int"
+    schema = "context bigint, suffix bigint, n bigint, part int, length int"
     counts = spark.read.schema(schema).parquet(f"{folder}/counts")
-    model, log_p = _word_model(folder, order, totals["tokens"] or 0, totals["distinct"], small[0])
+    model, log_p = _word_model(folder, order, totals["tokens"], totals["distinct"], small[0])
     counts.where("length = 1").select(F.col("suffix").alias("gram"), "n", log_p.alias("log_p")).write.parquet(model.level(1))
     for length in range(2, order + 1):
         _add_level(model, length, counts.where(F.col("length") == length), discounts(small[length - 1]))
-    _worths(spark, model).write.parquet(model.worths)
+    _worths(spark, model).write.partitionBy("part").parquet(model.worths)
     return model
 
 
@@ -214,7 +247,7 @@ def _add_level(model: Model, length: int, grams: DataFrame, factors: np.ndarray)
     )
 
 
-def _worths(spark, model: Model) -> DataFrame:
+def _worths(spark: SparkSession, model: Model) -> DataFrame:
     """What each gram adds to the figures of a text; see ``Model``."""
     none = F.lit(0.0)
     half = float(np.log10(0.5))
@@ -226,7 +259,7 @@ def _worths(spark, model: Model) -> DataFrame:
         rows = rows.unionAll(level.select("gram", "n", F.lit(0), none, "gain"))
         rows = rows.unionAll(contexts.select("context", F.lit(0), F.lit(0), none, "backoff"))
     sums = [F.sum(c).alias(c) for c in ("known", "base", "score")]
-    return rows.groupBy("gram").agg(F.max("n").alias("n"), *sums)
+    return rows.groupBy("gram").agg(F.max("n").alias("n"), *sums).withColumn("part", F.pmod("gram", F.lit(PARTS)))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", common_share: float = COMMON_SHARE) -> DataFrame:
@@ -234,51 +267,62 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
     ``score`` is the log10 probability of the text with its end, ``base_score`` that
     under single-word counts with half an occurrence added to each. Rows that
-    repeat a key are summed up; a null text is an end token alone.
+    repeat a key are summed up; a null text is an end token alone. Each round's sums
+    are written to the shared folder.
     """
     spark, order, unseen = docs.sparkSession, model.order, model.unseen
-    worths = spark.read.parquet(model.worths)
+    worths = spark.read.schema("gram bigint, n bigint, known bigint, base double, score double, part int").parquet(model.worths)
     frequent = F.col("n") >= max(1.0, common_share * model.tokens)
-    table = worths.where(frequent).drop("n").toPandas().sort_values("gram")
+    table = worths.where(frequent).toPandas().sort_values("gram")
     common = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("gram", "known", "base", "score")])
     base = float(np.log10(0.5) - np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     totals = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, *worth = common.value
-        padded = np.append(grams, 0)
-        for batch in batches:
-            for piece in pieces(batch, 1):
-                tokens, before, owner = _tokens(Texts(piece.column(1)))
-                rows = piece.num_rows
-                n = np.bincount(owner, minlength=rows)
-                sums = [np.zeros(rows), n * base, n * unseen]
-                for at, _, _, ids in _grams(tokens, before, order):
-                    place = np.searchsorted(grams, ids)
-                    held = (padded[place] == ids) & (place < len(grams))
-                    for total, values in zip(sums, worth, strict=True):
-                        total += np.bincount(owner[at[held]], values[place[held]], rows)
-                    other = pa.array(owner[at[~held]])
-                    yield _rows(piece.column(0).take(other), pa.array(ids[~held]), pa.nulls(len(other), totals))
-                figures = [pa.array(n.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
-                yield _rows(piece.column(0), pa.nulls(rows, pa.int64()), pa.StructArray.from_arrays(figures, fields=list(totals)))
+    def look_up(part: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grams, *worth = common.value
+            padded = np.append(grams, 0)
+            for batch in batches:
+                for piece in pieces(batch, 1):
+                    tokens, before, owner = _tokens(Texts(piece.column(1)))
+                    rows = piece.num_rows
+                    n = np.bincount(owner, minlength=rows) * (part == 0)
+                    sums = [np.zeros(rows), n * base, n * unseen]
+                    for at, _, _, ids in _grams(tokens, before, order):
+                        own = ids % PARTS == part
+                        at, ids = at[own], ids[own]
+                        place = np.searchsorted(grams, ids)
+                        held = (padded[place] == ids) & (place < len(grams))
+                        for total, values in zip(sums, worth, strict=True):
+                            total += np.bincount(owner[at[held]], values[place[held]], rows)
+                        other = pa.array(owner[at[~held]])
+                        yield _rows(piece.column(0).take(other), pa.array(ids[~held]), pa.nulls(len(other), totals))
+                    figures = [pa.array(n.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+                    yield _rows(piece.column(0), pa.nulls(rows, pa.int64()), pa.StructArray.from_arrays(figures, fields=list(totals)))
+
+        return run
 
     parts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = parts.schema["key"].dataType.simpleString()
     schema = f"key {kind}, gram bigint, totals struct<tokens: bigint, known: bigint, base: double, score: double>"
-    rare = worths.where(~frequent).drop("n").hint("shuffle_hash")
-    # Rows with a text's totals have no gram; a hash of their key deals them out evenly.
-    found = parts.mapInArrow(run, schema).withColumn("gram", F.coalesce("gram", F.xxhash64("key"))).join(rare, "gram", "left")
 
     def total(name: str) -> Column:
         return F.sum(F.coalesce(F.col(f"totals.{name}"), F.col(name)))
 
-    return found.groupBy("key").agg(
-        F.sum("totals.tokens").alias("n_tokens"),
-        total("known").alias("n_known"),
-        total("base").alias("base_score"),
-        total("score").alias("score"),
-    ).withColumnRenamed("key", key)
+    folder = new_folder(spark, "text-scores")
+    with _shuffles_removed(spark):
+        for part in range(PARTS):
+            rare = worths.where(~frequent & (F.col("part") == part)).select("gram", "known", "base", "score")
+            # Rows with a text's totals have no gram; a hash of their key deals them out evenly.
+            found = parts.mapInArrow(look_up(part), schema).withColumn("gram", F.coalesce("gram", F.xxhash64("key")))
+            found.join(rare.hint("shuffle_hash"), "gram", "left").groupBy("key").agg(
+                F.sum("totals.tokens").alias("n_tokens"),
+                total("known").alias("n_known"),
+                total("base").alias("base_score"),
+                total("score").alias("score"),
+            ).write.parquet(f"{folder}/part={part}")
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    return spark.read.parquet(folder).groupBy("key").agg(*sums).withColumnRenamed("key", key)
 
 
 def _rows(keys: pa.Array, grams: pa.Array, totals: pa.Array) -> pa.RecordBatch:
