@@ -39,7 +39,7 @@ MIN_COUNT = 2
 #: Grams with this share of all tokens are looked up without a join.
 COMMON_SHARE = 1e-6
 #: Rounds in which grams are counted and joined.
-PARTS = 3
+PARTS = 5
 #: Counts up to this one are discounted.
 SMALL = 5
 #: The token that ends each text and stands before its first word.
@@ -64,8 +64,8 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
 class Model:
     """Where the tables of a model lie, and what holds for all words.
 
-    ``worths`` has for each gram what it adds to ``score``, ``base`` and ``known`` of a
-    text whose words all counted as unseen before.
+    ``worths`` has for each gram its count, whether it is a single word, and what it adds
+    to the score of a text whose words all counted as unseen before.
     """
 
     folder: str
@@ -189,7 +189,7 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER,
         for part in range(PARTS):
             seen = Observation()
             kept = _count(docs, text, order, part).observe(seen, *figures).where(words | (F.col("n") >= min_count))
-            kept.write.partitionBy("length").parquet(f"{folder}/counts/part={part}")
+            kept.write.option("compression", "zstd").partitionBy("length").parquet(f"{folder}/counts/part={part}")
             totals.update({name: n or 0 for name, n in seen.get.items()})
         return _model(spark, folder, order, totals)
 
@@ -201,10 +201,10 @@ def _model(spark: SparkSession, folder: str, order: int, totals: Counter[str]) -
     schema = "context bigint, suffix bigint, n bigint, part int, length int"
     counts = spark.read.schema(schema).parquet(f"{folder}/counts")
     model, log_p = _word_model(folder, order, totals["tokens"], totals["distinct"], small[0])
-    counts.where("length = 1").select(F.col("suffix").alias("gram"), "n", log_p.alias("log_p")).write.parquet(model.level(1))
+    counts.where("length = 1").select(F.col("suffix").alias("gram"), "n", log_p.alias("log_p")).write.option("compression", "zstd").parquet(model.level(1))
     for length in range(2, order + 1):
         _add_level(model, length, counts.where(F.col("length") == length), discounts(small[length - 1]))
-    _worths(spark, model).write.partitionBy("part").parquet(model.worths)
+    _worths(spark, model).write.option("compression", "zstd").partitionBy("part").parquet(model.worths)
     return model
 
 
@@ -236,30 +236,27 @@ def _add_level(model: Model, length: int, grams: DataFrame, factors: np.ndarray)
         grams.groupBy("context")
         .agg(F.sum("reduced").alias("total"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("covered"))
         .join(below.select(F.col("gram").alias("context"), F.col("n").alias("times")), "context")
-        .select("context", "total", left.alias("left"), F.log10(left / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("backoff"))
-        .write.parquet(model.contexts(length - 1))
+        .select("context", ((1 - left) / F.col("total")).alias("scale"), F.log10(left / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("backoff"))
+        .write.option("compression", "zstd").parquet(model.contexts(length - 1))
     )
-    log_p = F.log10(F.col("reduced") / F.col("total") * (1 - F.col("left")))
+    log_p = F.log10(F.col("reduced") * F.col("scale"))
     (
         grams.join(spark.read.parquet(model.contexts(length - 1)), "context")
         .select(_gram_id(length).alias("gram"), "n", log_p.alias("log_p"), (log_p - F.col("backoff") - F.col("shorter")).alias("gain"))
-        .write.parquet(model.level(length))
+        .write.option("compression", "zstd").parquet(model.level(length))
     )
 
 
 def _worths(spark: SparkSession, model: Model) -> DataFrame:
     """What each gram adds to the figures of a text; see ``Model``."""
-    none = F.lit(0.0)
-    half = float(np.log10(0.5))
-    rows = spark.read.parquet(model.level(1)).select(
-        "gram", "n", F.lit(1).alias("known"), (F.log10(F.col("n") + 0.5) - half).alias("base"), (F.col("log_p") - model.unseen).alias("score")
-    )
+    score = (F.col("log_p") - model.unseen).alias("score")
+    rows = spark.read.parquet(model.level(1)).select("gram", "n", F.lit(1).alias("known"), score)
     for length in range(2, model.order + 1):
         level, contexts = spark.read.parquet(model.level(length)), spark.read.parquet(model.contexts(length - 1))
-        rows = rows.unionAll(level.select("gram", "n", F.lit(0), none, "gain"))
-        rows = rows.unionAll(contexts.select("context", F.lit(0), F.lit(0), none, "backoff"))
-    sums = [F.sum(c).alias(c) for c in ("known", "base", "score")]
-    return rows.groupBy("gram").agg(F.max("n").alias("n"), *sums).withColumn("part", F.pmod("gram", F.lit(PARTS)))
+        rows = rows.unionAll(level.select("gram", "n", F.lit(0), "gain"))
+        rows = rows.unionAll(contexts.select("context", F.lit(0), F.lit(0), "backoff"))
+    figures = [F.max("n").alias("n"), F.max("known").alias("known"), F.sum("score").cast("float").alias("score")]
+    return rows.groupBy("gram").agg(*figures).withColumn("part", F.pmod("gram", F.lit(PARTS)))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", common_share: float = COMMON_SHARE) -> DataFrame:
@@ -271,11 +268,13 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     are written to the shared folder.
     """
     spark, order, unseen = docs.sparkSession, model.order, model.unseen
-    worths = spark.read.schema("gram bigint, n bigint, known bigint, base double, score double, part int").parquet(model.worths)
+    worths = spark.read.schema("gram bigint, n bigint, known int, score float, part int").parquet(model.worths)
+    half = float(np.log10(0.5))
+    worths = worths.withColumn("base", F.when(F.col("known") == 1, F.log10(F.col("n") + 0.5) - half).otherwise(0.0))
     frequent = F.col("n") >= max(1.0, common_share * model.tokens)
     table = worths.where(frequent).toPandas().sort_values("gram")
     common = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("gram", "known", "base", "score")])
-    base = float(np.log10(0.5) - np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    base = half - float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     totals = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
     def look_up(part: int):
