@@ -3,8 +3,8 @@
 The model predicts each word from up to ``order - 1`` words before it. Counts of word
 runs ("grams") are discounted by Good-Turing, and what a context's discounted followers
 leave over goes to the next shorter context by a backoff weight that makes the
-probabilities add up to one exactly. Longer grams count from ``min_count`` occurrences
-on, at every size of the corpus; single words always do.
+probabilities add up to one exactly. Every gram counts, those that occur once too: they
+are most of a corpus's grams and get the largest discount.
 
 Katz's recursion for a token takes the longest gram that the model knows, and a backoff
 weight for each context it had to shorten. So each gram has a fixed worth: its log
@@ -34,8 +34,8 @@ from cadastro.llm.text_batches import LOWER, RangeHashes, Texts, pieces
 from cadastro.sources.sinks import new_folder
 
 ORDER = 3
-#: Occurrences from which grams of two and more words are kept.
-MIN_COUNT = 2
+#: Occurrences from which grams of two and more words are kept; 1 keeps all.
+MIN_COUNT = 1
 #: Grams with this share of all tokens are looked up without a join.
 COMMON_SHARE = 1e-6
 #: Rounds in which grams are counted and joined.

@@ -183,10 +183,11 @@ def test_removed_repeats(spark, monkeypatch, size, anchor, together):
     assert found == expected
 
 
-def test_scores_and_normalised_backoff(spark, scratch):
-    texts = ["a b a b c", "A b d", "b a", "a a a b", "c a b a b", None, "q"] * 3
+@pytest.mark.parametrize(("settings", "min_count"), [({}, 1), ({"min_count": 2}, 2)])
+def test_scores_and_normalised_backoff(spark, scratch, settings, min_count):
+    texts = ["a b a b c", "A b d", "b a", "a a a b", "c a b a b", None, "q"] * 3 + ["d c a"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOC)
-    model = train(docs, f"{scratch}/model")
+    model = train(docs, f"{scratch}/model", **settings)
     counts = Counter(w for t in texts for w in [*re.findall(WORD, lower(t)), "<end>"])
     total, distinct = sum(counts.values()), len(counts)
     new = [(1, "a zz b"), (2, None), (3, "a b a b")]
@@ -200,10 +201,10 @@ def test_scores_and_normalised_backoff(spark, scratch):
 
     # After every context the followers' probabilities and the backed-off rest add up to one.
     followers = [*(w for w in counts if w != "<end>"), "zz"]
-    contexts = ["", "a", "b", "a b", "b a", "zz", "zz a", "d"]
+    contexts = ["", "a", "b", "a b", "b a", "zz", "zz a", "d", "d c"]
     rows = [(i, f"{c} {w}") for i, (c, w) in enumerate((c, w) for c in contexts for w in ["", *followers])]
     got = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, DOC), model).collect()}
-    katz = brute_force_katz(texts, order=3, min_count=2)
+    katz = brute_force_katz(texts, order=3, min_count=min_count)
     for i, text in rows:
         assert got[i] == pytest.approx(katz(lower(text).split())[0])
     for context in contexts:
