@@ -119,15 +119,51 @@ def test_licences_equal_all_comparisons(spark):
             words[rng.randrange(len(words))] = rng.choice(["the", "license", "x"])
         rows.append((i, "Title\n" * rng.randint(0, 1) + " ".join(words) + "\nlast line" * rng.randint(0, 1)))
     for row in find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect():
-        text = row.text or ""
-        best = {}
-        for passage in {*text.split("\n"), *re.split(r"\n\s*\n", text), text}:
-            for name, body in TEMPLATES.items():
-                a, b = pairs(passage), pairs(body)
-                dice = 2 * len(a & b) / (len(a) + len(b))
-                if dice >= 0.8:
-                    best[name.split(":")[0]] = max(dice, best.get(name.split(":")[0], 0))
-        assert {s.licence: pytest.approx(s.score) for s in row.licences} == best, text
+        assert {s.licence: pytest.approx(s.score) for s in row.licences} == best_licences(row.text or ""), row.text
+
+
+def best_licences(text):
+    """Every run of sentences and lines against every template; the better of two overlapping matches counts."""
+    parts = [p for p in re.split(r"(?<=[.!?])\s+|\n", text) if re.search(r"[^\W_]", p)]
+    matches = []
+    for i in range(len(parts)):
+        for j in range(i + 1, len(parts) + 1):
+            a = pairs(" ".join(parts[i:j]))
+            for name, b in TEMPLATE_PAIRS.items():
+                if (dice := 2 * len(a & b) / (len(a) + len(b))) >= 0.8:
+                    matches.append((dice, name.split(":")[0], i, j))
+    kept = []
+    for dice, name, i, j in sorted(matches, reverse=True):
+        if not any(k < j and i < m and (d > dice or n == name) for d, n, k, m in kept):
+            kept.append((dice, name, i, j))
+    return {name: dice for dice, name, *_ in reversed(kept)}
+
+
+TEMPLATE_PAIRS = {name: pairs(body) for name, body in TEMPLATES.items()}
+
+
+def test_licences_inside_longer_texts(spark):
+    """Texts of several paragraphs and notices within a line are found, each under its own name."""
+    around = "\n\n".join(f"Chapter {i} tells of {i + 1} ships and {i + 2} harbours." for i in range(40))
+    mit = re.sub(r"(conditions:|Software\.) (?=The above|THE SOFTWARE)", r"\1\n\n", TEMPLATES["MIT:text"])
+    assert mit.count("\n\n") == 2
+    notice = (
+        "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
+        "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    )
+    expected = {
+        mit: ["MIT"],
+        "We sail. Released under the MIT License. Have fun.": ["MIT"],
+        TEMPLATES["BSD-2-Clause:text"].replace(". ", ".\n\n"): ["BSD-2-Clause"],
+        TEMPLATES["BSD-3-Clause:text"].replace(". ", ".\n\n"): ["BSD-3-Clause"],
+        notice.format("program", "", "2"): ["GPL-2.0"],
+        notice.format("program", "", "3"): ["GPL-3.0"],
+        notice.format("library", "Lesser ", "2.1"): ["LGPL-2.1"],
+        notice.format("program", "Affero ", "3"): ["AGPL-3.0"],
+    }
+    rows = [(f"{around}\n\n{body}\n\n{around}", names) for body, names in expected.items()]
+    for row in find_licences(spark.createDataFrame(rows, "text string, names array<string>")).collect():
+        assert [s.licence for s in row.licences] == row.names, row.text
 
 
 def test_signature_is_met_by_every_match():
