@@ -11,8 +11,9 @@ equal anchors need comparing, and neighbouring windows share one anchor and one
    window. Anchors with very many surroundings are split by window for this.
 3. Each text loses the bytes that its repeated windows cover.
 
-Documents are ordered by key, a null key first. Rows that share a key count as one
-document: what is removed at a position is removed from each.
+Documents are ordered by key, a null key first. Different texts under one key are
+documents of their own, told apart and ordered by a hash (``copy``). Rows with equal
+keys and texts count as one document and lose the same bytes.
 """
 
 from __future__ import annotations
@@ -89,20 +90,20 @@ def _find_anchors(size: int, anchor: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, 1):
-                text, start, windows, gram, around = _anchors(Texts(piece.column(1)), size, anchor)
-                key = piece.column(0).to_numpy(zero_copy_only=False)[text]
-                order = np.lexsort((start, key, around, gram))
-                text, start, windows, gram, around, key = (
-                    x[order] for x in (text, start, windows, gram, around, key)
+            for piece in pieces(batch, 2):
+                text, start, windows, gram, around = _anchors(Texts(piece.column(2)), size, anchor)
+                key, copy = (piece.column(i).to_numpy(zero_copy_only=False)[text] for i in (0, 1))
+                order = np.lexsort((start, copy, key, around, gram))
+                start, windows, gram, around, key, copy = (
+                    x[order] for x in (start, windows, gram, around, key, copy)
                 )
                 repeat = np.zeros(len(gram), bool)
                 repeat[1:] = (gram[1:] == gram[:-1]) & (around[1:] == around[:-1])
-                spread = mix(key.view(np.uint64) + start.astype(np.uint64))
+                spread = mix(key.view(np.uint64) + copy.view(np.uint64) + start.astype(np.uint64))
                 columns = (np.where(repeat, spread, gram).view(np.int64), around.view(np.int64), key, start, windows)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(repeat)],
-                    ["gram", "around", "key", "start", "windows", "repeat"],
+                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(repeat), pa.array(copy)],
+                    ["gram", "around", "key", "start", "windows", "repeat", "copy"],
                 )
 
     return run
@@ -111,7 +112,7 @@ def _find_anchors(size: int, anchor: int):
 def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats, with a null ``gram``, and the earliest of each of an anchor's several surroundings.
 
-    Rows come sorted by anchor, surroundings, key and start. An anchor's first row
+    Rows come sorted by anchor, surroundings, key, copy and start. An anchor's first row
     waits until the next row tells whether it has other surroundings.
     """
     waiting = None
@@ -138,17 +139,17 @@ def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _ranges(batch: pa.RecordBatch, at: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
     rows = batch.take(pa.array(at))
     gram = pa.array(rows.column(0).to_numpy(zero_copy_only=False), pa.int64(), mask=again)
-    return pa.RecordBatch.from_arrays([gram, *(rows.column(i) for i in (2, 3, 4))], ["gram", "key", "start", "windows"])
+    return pa.RecordBatch.from_arrays([gram, *(rows.column(i) for i in (2, 6, 3, 4))], ["gram", "key", "copy", "start", "windows"])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for the way to their ranges."""
     for batch in batches:
-        for piece in pieces(batch, 1):
-            texts = Texts(piece.column(1))
+        for piece in pieces(batch, 2):
+            texts = Texts(piece.column(2))
             packed = [pa.compress(t, "zstd", asbytes=True) if t else b"" for t in texts.each()]
             sizes = pa.array(np.diff(texts.offsets), pa.int64())
-            yield pa.RecordBatch.from_arrays([piece.column(0), sizes, pa.array(packed, pa.binary())], ["key", "n_bytes", "packed"])
+            yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), sizes, pa.array(packed, pa.binary())], ["key", "copy", "n_bytes", "packed"])
 
 
 def _unpack(row: dict) -> bytes:
@@ -172,8 +173,9 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 5_000) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
 
 
-_PART = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("part", pa.binary())])
-_RANGE = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("windows", pa.int64())])
+_DOC = [("key", pa.int64()), ("copy", pa.int64())]
+_PART = pa.schema([("gram", pa.int64()), *_DOC, ("start", pa.int64()), ("part", pa.binary())])
+_RANGE = pa.schema([*_DOC, ("start", pa.int64()), ("windows", pa.int64())])
 _RESULT = pa.schema(
     [("key", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
      ("kept_sha256", pa.string()), ("kept", pa.binary())]
@@ -189,13 +191,13 @@ def _cut_parts(size: int):
             for r in row["open"]:
                 part = text[r["start"] : r["start"] + r["windows"] - 1 + size]
                 if len(part) >= size:
-                    yield r["gram"], row["key"], r["start"], part
+                    yield r["gram"], row["key"], row["copy"], r["start"], part
 
     return lambda batches: _batches(parts(batches), _PART)
 
 
 def _compare_windows(size: int):
-    """Windows that equal an earlier one of the same group; parts come sorted by group, key and start."""
+    """Windows that equal an earlier one of the same group; parts come sorted by group, key, copy and start."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         group, seen = None, set()
@@ -206,7 +208,7 @@ def _compare_windows(size: int):
             for i in range(len(part) - size + 1):
                 window = part[i : i + size]
                 if window in seen:
-                    yield row["key"], row["start"] + i, 1
+                    yield row["key"], row["copy"], row["start"] + i, 1
                 else:
                     seen.add(window)
 
@@ -255,39 +257,44 @@ def remove_repeats(
     checkpoint folder.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_FIRST)).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(
+        F.coalesce(F.col(key).cast("bigint"), F.lit(_FIRST)).alias("key"),
+        F.xxhash64(text).alias("copy"),
+        F.col(text).alias("text"),
+    )
+    document = ["key", "copy"]
     anchors = texts.mapInArrow(
         _find_anchors(size, anchor),
-        "gram bigint, around bigint, key bigint, start bigint, windows bigint, repeat boolean",
+        "gram bigint, around bigint, key bigint, start bigint, windows bigint, repeat boolean, copy bigint",
     )
     ranges = (
         anchors.repartition("gram")
-        .sortWithinPartitions("gram", "around", "key", "start")
-        .mapInArrow(_compare_anchors, "gram bigint, key bigint, start bigint, windows bigint")
+        .sortWithinPartitions("gram", "around", *document, "start")
+        .mapInArrow(_compare_anchors, "gram bigint, key bigint, copy bigint, start bigint, windows bigint")
     )
     span = F.struct("start", "windows")
     folder = new_folder(spark, "repeats")
-    ranges.groupBy("key").agg(
+    ranges.groupBy(*document).agg(
         F.collect_list(F.when(F.col("gram").isNull(), span)).alias("repeats"),
         F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("gram", "start", "windows"))).alias("open"),
     ).write.parquet(f"{folder}/ranges")
     found = spark.read.parquet(f"{folder}/ranges")
 
-    packed = texts.mapInArrow(_pack, "key bigint, n_bytes bigint, packed binary")
-    packed.join(found.where(F.size("open") > 0).select("key", "open"), "key").mapInArrow(
-        _cut_parts(size), "gram bigint, key bigint, start bigint, part binary"
+    packed = texts.mapInArrow(_pack, "key bigint, copy bigint, n_bytes bigint, packed binary")
+    packed.join(found.where(F.size("open") > 0).select(*document, "open"), document).mapInArrow(
+        _cut_parts(size), "gram bigint, key bigint, copy bigint, start bigint, part binary"
     ).write.parquet(f"{folder}/parts")
     windows = (
         _split_common(spark.read.parquet(f"{folder}/parts"), size)
         .repartition("gram")
-        .sortWithinPartitions("gram", "key", "start")
-        .mapInArrow(_compare_windows(size), "key bigint, start bigint, windows bigint")
-        .groupBy("key")
+        .sortWithinPartitions("gram", *document, "start")
+        .mapInArrow(_compare_windows(size), "key bigint, copy bigint, start bigint, windows bigint")
+        .groupBy(*document)
         .agg(F.collect_list(span).alias("windows"))
     )
     return (
-        packed.join(found.select("key", "repeats"), "key", "left")
-        .join(windows, "key", "left")
+        packed.join(found.select(*document, "repeats"), document, "left")
+        .join(windows, document, "left")
         .mapInArrow(
             _remove(size, with_text),
             "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary",
@@ -304,11 +311,11 @@ def _split_common(parts: DataFrame, size: int) -> DataFrame:
     )
     marked = parts.join(common, "gram", "left")
     at = F.explode(F.sequence(F.lit(0), F.length("part") - size)).alias("at")
-    single = marked.where("common").select("key", "start", "part", at).select(
-        "key", (F.col("start") + F.col("at")).alias("start"), F.substring("part", F.col("at") + 1, F.lit(size)).alias("part")
+    single = marked.where("common").select("key", "copy", "start", "part", at).select(
+        "key", "copy", (F.col("start") + F.col("at")).alias("start"), F.substring("part", F.col("at") + 1, F.lit(size)).alias("part")
     )
     return (
         marked.where("common is null")
-        .select("gram", "key", "start", "part")
+        .select("gram", "key", "copy", "start", "part")
         .unionByName(single.withColumn("gram", F.xxhash64("part")))
     )

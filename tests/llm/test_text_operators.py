@@ -183,6 +183,15 @@ def test_removed_repeats(spark, monkeypatch, size, anchor, together):
     assert found == expected
 
 
+def test_texts_that_share_a_key_lose_only_their_own_repeats(spark):
+    rng = random.Random(8)
+    passage, *other = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(5))
+    rows = [(None, other[0]), (None, passage), (7, other[1]), (7, passage + other[2]), (7, other[3])]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, DOC)).collect()
+    kept = [(None, other[0]), (None, passage), (7, other[1]), (7, other[2]), (7, other[3])]
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(kept)
+
+
 @pytest.mark.parametrize(("settings", "min_count"), [({}, 1), ({"min_count": 2}, 2)])
 def test_scores_and_normalised_backoff(spark, scratch, settings, min_count):
     texts = ["a b a b c", "A b d", "b a", "a a a b", "c a b a b", None, "q"] * 3 + ["d c a"]
