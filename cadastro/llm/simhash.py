@@ -112,16 +112,18 @@ def near_duplicates(
     marked = cut_lineage(
         add_fingerprints(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", ["key"], shingle_words)
     )
-    classes = cut_lineage(marked.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    first = classes.where(F.col("first").isNotNull())
+    # Nodes sort by their smallest key, those without any last, so that a component's smallest node names it.
+    first = F.min("key")
+    node = F.struct(first.isNull().alias("nameless"), first.alias("first"), "fingerprint")
+    classes = cut_lineage(marked.groupBy("fingerprint").agg(node.alias("own")))
     links = (
-        link_fingerprints(first.select("fingerprint"), max_distance)
-        .join(first.toDF("a", "node_a"), "a")
-        .join(first.toDF("b", "node_b"), "b")
+        link_fingerprints(classes.select("fingerprint"), max_distance)
+        .join(classes.toDF("a", "node_a"), "a")
+        .join(classes.toDF("b", "node_b"), "b")
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
-    joined = classes.join(connected_components(links), F.col("first") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id")
+    joined = classes.join(connected_components(links), F.col("own") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "own")["first"].alias("component_id")
     )
     return marked.join(joined, "fingerprint", "left").select(F.col("key").alias(key), "fingerprint", "component_id")
 

@@ -119,6 +119,24 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, found)) == sorted((i, f"{prints[i]:016x}", expected[i]) for i, _ in rows)
 
 
+def test_rows_without_a_key_link_near_duplicates(spark):
+    """A chain of fingerprints holds together where only a row with a null key has the middle one."""
+    rng = random.Random(6)
+    words = [f"w{rng.randint(0, 500)}" for _ in range(300)]
+    texts, prints = [], []
+    while len(texts) < 3:
+        changed = list(words)
+        for _ in range(rng.randint(0, 3)):
+            changed[rng.randrange(300)] = "new"
+        value = simhash(" ".join(changed))
+        near = [(value ^ p).bit_count() <= 2 for p in prints]
+        if value not in prints and near in ([], [True], [False, True]):
+            texts, prints, words = [*texts, " ".join(changed)], [*prints, value], changed
+    rows = [(9, texts[0]), (None, texts[1]), (4, texts[2]), (None, "quite another text")]
+    found = near_duplicates(spark.createDataFrame(rows, DOC)).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(9, 4), (None, 4), (4, 4), (None, None)])
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_fingerprint_links(spark, distance):
     rng = random.Random(5)
