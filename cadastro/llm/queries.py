@@ -13,6 +13,7 @@ from cadastro.llm import language_model, secret_scan
 from cadastro.llm.decontamination import find_benchmark_passages
 from cadastro.llm.licence_scan import find_licences
 from cadastro.llm.mixing import mix_sources
+from cadastro.llm.pivot_index import link_vectors
 from cadastro.llm.repeats import remove_repeats
 from cadastro.llm.repetition import rate_repetition
 from cadastro.llm.simhash import hex_fingerprint, near_duplicates
@@ -141,3 +142,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of what is left."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs, with_text=False).drop("kept")
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's near duplicates: how many, their group, and the one of each group to keep."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"))
