@@ -23,7 +23,7 @@ from cadastro.functions.dates import AsOf, age_in_years
 from cadastro.operators import cleaning as ops
 from cadastro.operators.conform import conform
 from cadastro.operators.enrichment import left_enrich, left_join
-from cadastro.plans import audits, current
+from cadastro.plans import audits, consent_watch, current, load_drift, record_history, retention, segments, similar_names
 from cadastro.plans import profile as profiles
 from cadastro.plans import staging
 from cadastro.operators.cleaning import fill_missing_flags as mark_missing
@@ -316,14 +316,33 @@ def profile_consent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_golden_record(spark: SparkSession, tables_dir: str, target: str, as_of: AsOf = None) -> DataFrame:
     """One settled record per customer code, for a campaign or CRM load."""
-    records = current.golden_records(
+    overwrite_parquet(_golden_records(spark, tables_dir, as_of), target)
+    return spark.read.parquet(target)
+
+
+def _golden_records(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
+    return current.golden_records(
         read_table(spark, tables_dir, CUSTOMER_RECORDS),
         read_table(spark, tables_dir, ADDRESS_RECORDS),
         profile_consent_history(spark, tables_dir),
         as_of,
     )
-    overwrite_parquet(records, target)
-    return spark.read.parquet(target)
+
+
+def customer_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's settled record for every period in which it held, so that
+    a report can use the customers as of any past date."""
+    return record_history.record_periods(
+        read_table(spark, tables_dir, CUSTOMER_RECORDS),
+        read_table(spark, tables_dir, ADDRESS_RECORDS),
+        current.consent_statements(read_table(spark, tables_dir, CONSENT_LINES)),
+    )
+
+
+def profile_segments(spark: SparkSession, tables_dir: str, min_size: int = 10, as_of: AsOf = None) -> DataFrame:
+    """Customers per state, age group and sex and how many of them each channel
+    reaches, without groups so small that they point at persons."""
+    return segments.reachable_segments(_golden_records(spark, tables_dir, as_of), min_size)
 
 
 def customer_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,3 +373,60 @@ def customer_profile_changes(spark: SparkSession, tables_dir: str, since: str, a
         )
 
     return current.row_changes(profile(earlier=True), profile(earlier=False))
+
+
+def customer_fuzzy_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of customer codes with one birth date and nearly the same name, so
+    that double registrations can be reviewed."""
+    return similar_names.similar_people(read_table(spark, tables_dir, CUSTOMER_RECORDS))
+
+
+# Watching consents and deliveries ---------------------------------------------------
+
+
+def consent_expiry(spark: SparkSession, tables_dir: str, as_of: str, max_age_days: int = 365) -> DataFrame:
+    """Consents not renewed for ``max_age_days`` at the time ``as_of``, to be asked for again."""
+    return consent_watch.expired_consents(read_table(spark, tables_dir, CONSENT_LINES), max_age_days, as_of)
+
+
+def contact_consent_audit(spark: SparkSession, tables_dir: str, contacts: DataFrame) -> DataFrame:
+    """The contacts that no consent covered when they were made, and what was known then."""
+    return consent_watch.uncovered_contacts(contacts, read_table(spark, tables_dir, CONSENT_LINES))
+
+
+def consent_late_files(spark: SparkSession, tables_dir: str, grace_hours: int = 12) -> DataFrame:
+    """For each day whether its consent file came in time, late or not at all, and
+    how many of its updates came only in later files."""
+    return consent_watch.file_arrivals(read_table(spark, tables_dir, CONSENT_LINES), grace_hours)
+
+
+def extract_drift(spark: SparkSession, tables_dir: str, target: str, delivery: str = "first") -> DataFrame:
+    """Each customer and address load compared with the one before.
+
+    ``tables_dir`` need only hold the loads of this ``delivery``. Their value counts are
+    added to those of earlier deliveries in the folder ``target``, replacing those of
+    a delivery of the same name, and all loads are compared from these counts alone.
+    """
+    counts = load_drift.count_values(
+        read_table(spark, tables_dir, CUSTOMER_RECORDS), CUSTOMER_RECORDS, [raw for raw, _, _ in c.CUSTOMER_MAPPING]
+    ).unionAll(
+        load_drift.count_values(
+            read_table(spark, tables_dir, ADDRESS_RECORDS), ADDRESS_RECORDS, [raw for raw, _, _ in c.ADDRESS_MAPPING]
+        )
+    )
+    overwrite_parquet(counts, f"{target}/delivery={delivery}")
+    return load_drift.load_drift(spark.read.parquet(target))
+
+
+def customer_retention_erasure(spark: SparkSession, tables_dir: str, target: str, cutoff: str) -> DataFrame:
+    """Customers not seen since ``cutoff`` (a time), erased from all three extracts.
+
+    Writes the remaining extracts and the log ``erased_customers`` to the folder
+    ``target``, which can then take the place of ``tables_dir``, and returns the log.
+    """
+    extracts = {name: read_table(spark, tables_dir, name) for name in retention.EXTRACTS}
+    log, kept = retention.erase_unseen(extracts, cutoff)
+    for name, rows in kept.items():
+        overwrite_parquet(rows, table_path(target, name))
+    overwrite_parquet(log, table_path(target, "erased_customers"))
+    return read_table(spark, target, "erased_customers")

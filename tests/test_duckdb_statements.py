@@ -20,7 +20,7 @@ NAMES = sorted(
 
 def run(spark, name, tables_dir, scratch):
     fn = getattr(reports, name)
-    given = {"as_of": AS_OF, "target": f"{scratch}/{name}"}
+    given = {"as_of": AS_OF, "cutoff": "2024-01-01T00:00:00Z", "target": f"{scratch}/{name}"}
     return fn(spark, tables_dir, **{k: v for k, v in given.items() if k in inspect.signature(fn).parameters})
 
 
