@@ -80,7 +80,7 @@ def test_files_in_time_late_and_missing(spark):
         line(None, "2024-01-02T10:00:00", "2024-01-05T12:00:01", "a_20240104.jsonl"),
         line("1", "2024-01-01T23:59:59", "2024-01-05T12:00:01", "a_20240104.jsonl"),
         ("a_20240104.jsonl", 9, at("2024-01-05T12:00:01"), "cut {"),
-        line("1", "2023-12-31T10:00:00", "2024-01-02", "a_20240101.jsonl"),
+        line("1", "2023-12-31T10:00:00", "2024-01-02T12:00:00", "a_20240101.jsonl"),
         line("1", "2024-01-02T10:00:00", "2024-01-03", "20240103.jsonl"),
         line("1", "2024-01-02T10:00:00", "2024-01-03", "a_20240230.jsonl"),
         line("1", "2024-01-02T10:00:00", "2024-01-03", "a_20240102.json"),
