@@ -36,8 +36,8 @@ from cadastro.sources.sinks import new_folder
 ORDER = 3
 #: Occurrences from which grams of two and more words are kept; 1 keeps all.
 MIN_COUNT = 1
-#: Grams with this share of all tokens are looked up without a join.
-COMMON_SHARE = 1e-6
+#: Grams with this share of all tokens are looked up without a join; there can't be over 100,000 of one length.
+COMMON_SHARE = 1e-5
 #: Rounds in which grams are counted and joined.
 PARTS = 5
 #: Counts up to this one are discounted.
@@ -202,12 +202,23 @@ def _model(spark: SparkSession, folder: str, order: int, totals: Counter[str]) -
     counts = spark.read.schema(schema).parquet(f"{folder}/counts")
     model, log_p = _word_model(folder, order, totals["tokens"], totals["distinct"], small[0])
     counts.where("length = 1").select(F.col("suffix").alias("gram"), "n", log_p.alias("log_p")).write.option("compression", "zstd").parquet(model.level(1))
+    longest = None
     for length in range(2, order + 1):
-        _add_level(model, length, counts.where(F.col("length") == length), discounts(small[length - 1]))
-    _worths(spark, model).write.option("compression", "zstd").partitionBy("part").parquet(model.worths)
+        longest = _level(model, length, counts.where(F.col("length") == length), discounts(small[length - 1]))
+        if length < order:
+            longest.write.option("compression", "zstd").parquet(model.level(length))
+    _write_worths(model, _worths(spark, model))
+    if longest is not None:
+        # The longest grams are no contexts, so what they add is final and goes straight to its place.
+        _write_worths(model, longest.select("gram", "n", F.lit(0).alias("known"), F.col("gain").cast("float").alias("score")))
     return model
 
 
+def _write_worths(model: Model, rows: DataFrame) -> None:
+    placed = rows.withColumn("part", F.pmod("gram", F.lit(PARTS)))
+    placed.write.mode("append").option("compression", "zstd").partitionBy("part").parquet(model.worths)
+
+
 def _word_model(folder: str, order: int, tokens: int, distinct: int, small: dict[int, int]) -> tuple[Model, Column]:
     """The model and its words' log10 probabilities.
 
@@ -225,8 +236,8 @@ def _discounted(factors: np.ndarray) -> Column:
     return F.col("n") * F.when(F.col("n") <= SMALL, F.get(F.lit(factors.tolist()), F.col("n").cast("int"))).otherwise(1.0)
 
 
-def _add_level(model: Model, length: int, grams: DataFrame, factors: np.ndarray) -> None:
-    """Write the probabilities of grams of one length, and the backoff weights of their contexts."""
+def _level(model: Model, length: int, grams: DataFrame, factors: np.ndarray) -> DataFrame:
+    """The probabilities of grams of one length; writes the backoff weights of their contexts."""
     spark = grams.sparkSession
     below = spark.read.parquet(model.level(length - 1))
     shorter = below.select(F.col("gram").alias("suffix"), F.col("log_p").alias("shorter"))
@@ -240,23 +251,22 @@ def _add_level(model: Model, length: int, grams: DataFrame, factors: np.ndarray)
         .write.option("compression", "zstd").parquet(model.contexts(length - 1))
     )
     log_p = F.log10(F.col("reduced") * F.col("scale"))
-    (
-        grams.join(spark.read.parquet(model.contexts(length - 1)), "context")
-        .select(_gram_id(length).alias("gram"), "n", log_p.alias("log_p"), (log_p - F.col("backoff") - F.col("shorter")).alias("gain"))
-        .write.option("compression", "zstd").parquet(model.level(length))
-    )
+    gain = log_p - F.col("backoff") - F.col("shorter")
+    weighted = grams.join(spark.read.parquet(model.contexts(length - 1)), "context")
+    return weighted.select(_gram_id(length).alias("gram"), "n", log_p.alias("log_p"), gain.alias("gain"))
 
 
 def _worths(spark: SparkSession, model: Model) -> DataFrame:
-    """What each gram adds to the figures of a text; see ``Model``."""
+    """What each gram but the longest adds to the figures of a text; see ``Model``."""
     score = (F.col("log_p") - model.unseen).alias("score")
     rows = spark.read.parquet(model.level(1)).select("gram", "n", F.lit(1).alias("known"), score)
     for length in range(2, model.order + 1):
-        level, contexts = spark.read.parquet(model.level(length)), spark.read.parquet(model.contexts(length - 1))
-        rows = rows.unionAll(level.select("gram", "n", F.lit(0), "gain"))
+        contexts = spark.read.parquet(model.contexts(length - 1))
         rows = rows.unionAll(contexts.select("context", F.lit(0), F.lit(0), "backoff"))
+        if length < model.order:
+            rows = rows.unionAll(spark.read.parquet(model.level(length)).select("gram", "n", F.lit(0), "gain"))
     figures = [F.max("n").alias("n"), F.max("known").alias("known"), F.sum("score").cast("float").alias("score")]
-    return rows.groupBy("gram").agg(*figures).withColumn("part", F.pmod("gram", F.lit(PARTS)))
+    return rows.groupBy("gram").agg(*figures)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", common_share: float = COMMON_SHARE) -> DataFrame:
@@ -272,8 +282,8 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     half = float(np.log10(0.5))
     worths = worths.withColumn("base", F.when(F.col("known") == 1, F.log10(F.col("n") + 0.5) - half).otherwise(0.0))
     frequent = F.col("n") >= max(1.0, common_share * model.tokens)
-    table = worths.where(frequent).toPandas().sort_values("gram")
-    common = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("gram", "known", "base", "score")])
+    table = worths.where(frequent).select("gram", "known", "base", "score").toArrow().sort_by("gram")
+    common = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
     base = half - float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     totals = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
