@@ -14,6 +14,10 @@ equal anchors need comparing, and neighbouring windows share one anchor and one
 Documents are ordered by key, a null key first. Different texts under one key are
 documents of their own, told apart and ordered by a hash (``copy``). Rows with equal
 keys and texts count as one document and lose the same bytes.
+
+A passage that very many documents hold gives one task few rows: tasks remember the
+common ones they have met, pass on only those that may be the earliest, and deal out the
+rows of an anchor that has many surroundings.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.operators.lineage import cut_lineage
@@ -34,6 +38,8 @@ SIZE = 100
 ANCHOR = 32
 #: Surroundings of one anchor that are compared in one place; more are split by window.
 MAX_SURROUNDINGS = 1_000
+#: Common passages that a task remembers, so that each gives few rows however often it occurs.
+REMEMBERED = 1 << 18
 _FIRST = -(1 << 63)
 _NUMBER_BITS = 23
 
@@ -85,10 +91,59 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _same_as_first(new: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """Which rows agree in all ``columns`` with the first row of their group; ``new`` marks where groups begin."""
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return np.logical_and.reduce([column == column[first] for column in columns])
+
+
+class _Common:
+    """The earliest occurrences so far of surroundings that one piece of input held twice or more."""
+
+    def __init__(self) -> None:
+        # Rows are surroundings, anchor, key, copy and start, sorted by the first.
+        self.rows = np.empty((5, 0), np.int64)
+        self.anchors = np.empty(0, np.uint64)
+
+    def is_common(self, anchors: np.ndarray, several: np.ndarray) -> np.ndarray:
+        """Which ``anchors`` had several surroundings in earlier pieces; remembers those that have them now."""
+        known = np.isin(anchors, self.anchors)
+        self.anchors = np.union1d(self.anchors, anchors[several & ~known][: REMEMBERED - len(self.anchors)])
+        return known
+
+    def seen_earlier(self, rows: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Which of ``rows``, one for each surroundings, occur earlier; remembers the ``common`` ones."""
+        found = np.zeros(rows.shape[1], bool)
+        place = np.searchsorted(self.rows[0], rows[0])
+        if self.rows.shape[1]:
+            place = np.minimum(place, self.rows.shape[1] - 1)
+            found = (self.rows[:2, place] == rows[:2]).all(axis=0)
+        (key, copy, start), held = rows[2:], self.rows[2:, place] if self.rows.shape[1] else rows[2:]
+        later = (key > held[0]) | (key == held[0]) & ((copy > held[1]) | (copy == held[1]) & (start > held[2]))
+        self.rows[2:, place[found & ~later]] = rows[2:, found & ~later]
+        new = np.flatnonzero(common & ~found)[: REMEMBERED - self.rows.shape[1]]
+        if len(new):
+            rows = np.concatenate((self.rows, rows[:, new]), axis=1)
+            self.rows = rows[:, np.argsort(rows[0], kind="stable")]
+        return found & later
+
+
+#: What a task knows of an anchor: nothing, that it is a repeat, or that it has other surroundings elsewhere. Rows
+#: of an anchor with many surroundings meet by these too, but for one from each task, which tells the others.
+_PLAIN, _REPEAT, _OPEN, _SPREAD = range(4)
+_FOUND = "gram bigint, around bigint, key bigint, start bigint, windows bigint, state tinyint, copy bigint"
+
+
+def _meeting() -> Column:
+    """What rows have to share to be compared in one place."""
+    return F.when(F.col("state") == _SPREAD, F.xxhash64("gram", "around")).otherwise(F.col("gram"))
+
+
 def _find_anchors(size: int, anchor: int):
-    """One row per anchor; ``repeat`` marks those whose surroundings occur earlier in the same piece of input."""
+    """One row per run of windows with one anchor, as in ``_FOUND``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Common()
         for batch in batches:
             for piece in pieces(batch, 2):
                 text, start, windows, gram, around = _anchors(Texts(piece.column(2)), size, anchor)
@@ -97,14 +152,28 @@ def _find_anchors(size: int, anchor: int):
                 start, windows, gram, around, key, copy = (
                     x[order] for x in (start, windows, gram, around, key, copy)
                 )
-                repeat = np.zeros(len(gram), bool)
-                repeat[1:] = (gram[1:] == gram[:-1]) & (around[1:] == around[:-1])
+                new = np.ones(len(gram), bool)
+                new[1:] = (gram[1:] != gram[:-1]) | (around[1:] != around[:-1])
+                repeat = ~_same_as_first(new, key, copy, start)
+                at = np.flatnonzero(new)
+                firsts = np.stack([x.view(np.int64)[at] for x in (around, gram, key, copy, start)])
+                earlier = known.seen_earlier(firsts, np.diff(np.append(at, len(new))) > 1)
+                repeat |= earlier[np.cumsum(new) - 1]
+                # Of an anchor's several surroundings, the first that a task meets stands for all.
+                own = np.flatnonzero(new & ~repeat)
+                anchors, first, group, count = np.unique(gram[own], return_index=True, return_inverse=True, return_counts=True)
+                common = known.is_common(anchors, count > 1)
+                state = np.full(len(gram), _REPEAT)
+                state[own] = np.where(((count > 1) | common)[group], _SPREAD, _PLAIN)
+                state[own[first[(count > 1) & ~common]]] = _OPEN
                 spread = mix(key.view(np.uint64) + copy.view(np.uint64) + start.astype(np.uint64))
                 columns = (np.where(repeat, spread, gram).view(np.int64), around.view(np.int64), key, start, windows)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(repeat), pa.array(copy)],
-                    ["gram", "around", "key", "start", "windows", "repeat", "copy"],
+                found = pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(state.astype(np.int8)), pa.array(copy)],
+                    ["gram", "around", "key", "start", "windows", "state", "copy"],
                 )
+                # Without rows that are there only because the table repeats a row.
+                yield found.filter(pa.array(new | repeat))
 
     return run
 
@@ -119,15 +188,18 @@ def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         if waiting is not None:
             batch = pa.concat_batches([waiting[0], batch])
-        gram, around, repeat = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 5))
+        gram, around, state = (batch.column(i).to_numpy() for i in (0, 1, 5))
+        repeat = state == _REPEAT
         new_gram = np.append(True, gram[1:] != gram[:-1])
         new_around = new_gram | np.append(True, around[1:] != around[:-1])
         group = np.cumsum(new_gram) - 1
-        several = np.bincount(group, new_around & ~repeat) > 1
+        several = np.bincount(group, new_around & ~repeat) + 2 * np.bincount(group, state > _REPEAT) > 1
         if waiting is not None:
             several[0] |= waiting[1]
-        again = repeat | ~new_around
-        chosen = again | several[group]
+        # A row repeated in the table is no repeat of itself, and once is enough.
+        itself = _same_as_first(new_around, *(batch.column(i).to_numpy() for i in (2, 6, 3)))
+        again = repeat | ~itself
+        chosen = again | (several[group] & new_around)
         if waiting is not None:
             chosen[0] &= not waiting[2]
         at = np.flatnonzero(chosen)
@@ -200,11 +272,14 @@ def _compare_windows(size: int):
     """Windows that equal an earlier one of the same group; parts come sorted by group, key, copy and start."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        group, seen = None, set()
+        group, seen, last = None, set(), None
         for row in _rows(batches):
             if row["gram"] != group:
-                group, seen = row["gram"], set()
-            part = row["part"]
+                group, seen, last = row["gram"], set(), None
+            place = row["key"], row["copy"], row["start"]
+            if place == last:  # from a row repeated in the table
+                continue
+            last, part = place, row["part"]
             for i in range(len(part) - size + 1):
                 window = part[i : i + size]
                 if window in seen:
@@ -263,12 +338,9 @@ def remove_repeats(
         F.col(text).alias("text"),
     )
     document = ["key", "copy"]
-    anchors = texts.mapInArrow(
-        _find_anchors(size, anchor),
-        "gram bigint, around bigint, key bigint, start bigint, windows bigint, repeat boolean, copy bigint",
-    )
     ranges = (
-        anchors.repartition("gram")
+        texts.mapInArrow(_find_anchors(size, anchor), _FOUND)
+        .repartition(_meeting())
         .sortWithinPartitions("gram", "around", *document, "start")
         .mapInArrow(_compare_anchors, "gram bigint, key bigint, copy bigint, start bigint, windows bigint")
     )

@@ -210,6 +210,30 @@ def test_texts_that_share_a_key_lose_only_their_own_repeats(spark):
     assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(kept)
 
 
+def test_a_row_repeated_in_the_table_keeps_its_text(spark):
+    rng = random.Random(9)
+    one, two = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(2))
+    rows = [(1, one)] * 3 + [(2, one + two)] * 2 + [(3, two)] * 2
+    found = repeats.remove_repeats(spark.createDataFrame(rows, DOC).repartition(3)).collect()
+    kept = [(1, one)] * 3 + [(2, two)] * 2 + [(3, "")] * 2
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(kept)
+
+
+def test_a_passage_of_most_documents_is_no_burden_for_one_task(spark):
+    """Of 4,000 documents, all but a few rows of their common passage are dealt out."""
+    rng = random.Random(4)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    words = F.concat_ws(" ", *(F.hex(F.xxhash64("id", F.lit(i))) for i in range(20)))
+    docs = spark.range(0, 4000, 1, 4).select(F.col("id").alias("key"), F.xxhash64("id").alias("copy"), F.concat(words, F.lit(passage), words))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        found = docs.mapInArrow(repeats._find_anchors(100, 32), repeats._FOUND)
+        most = found.groupBy(repeats._meeting()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert most <= 40
+
+
 @pytest.mark.parametrize(("settings", "min_count"), [({}, 1), ({"min_count": 2}, 2)])
 def test_scores_and_normalised_backoff(spark, scratch, settings, min_count):
     texts = ["a b a b c", "A b d", "b a", "a a a b", "c a b a b", None, "q"] * 3 + ["d c a"]
