@@ -8,7 +8,9 @@ offsets of the original text.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -17,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.llm.text_batches import LOWER, Texts, add_text_columns
+from cadastro.operators.lineage import cut_lineage
 
 WINDOW = 13
 #: A document is contaminated if at least one word in this many lies in a benchmark passage.
 MAX_CLEAN_SHARE = 20
-#: Bytes of benchmark text in one automaton, which takes some hundred times as much memory.
-AUTOMATON_BYTES = 1 << 20
-#: The benchmark itself goes to every task; a larger one is refused.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Bytes of benchmark text that go to every task at once; their automaton takes some sixty times as much memory.
+AUTOMATON_BYTES = 4 << 20
 
 #: Words are digits, lower-case letters and everything beyond ASCII; other bytes become spaces.
 _NORMAL = np.array(
@@ -40,49 +41,56 @@ def normalise(text: str) -> bytes:
 
 @lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton | None:
-    """Matches of the items' windows, each with its number of words and the items that have it."""
-    holders: dict[bytes, set[str]] = {}
+    """The items' seeds, each with its number of words and its places: item, all words of the item, offset.
+
+    Every window holds one of the seeds, which are half as long and stand end to end; so the
+    automaton grows with the items and not with their windows. An item of fewer words than a
+    window is a single seed.
+    """
+    size = (window + 1) // 2
+    seeds: dict[bytes, list[tuple[str, list[bytes], int]]] = {}
     for item, text in items:
         words = normalise(text).split()
-        for i in range(max(len(words) - window, 0) + 1 if words else 0):
-            holders.setdefault(b" ".join(words[i : i + window]), set()).add(item)
-    if not holders:
+        whole = len(words) < window
+        for i in range(0, 1 if whole and words else len(words) - size + 1, size):
+            seeds.setdefault(b" ".join(words if whole else words[i : i + size]), []).append((item, words, i))
+    if not seeds:
         return None
     automaton = ahocorasick.Automaton()
-    for pattern, held in holders.items():
-        automaton.add_word(f" {pattern.decode('latin-1')} ", (pattern.count(b" ") + 1, tuple(held)))
+    for seed, places in seeds.items():
+        automaton.add_word(f" {seed.decode('latin-1')} ", (seed.count(b" ") + 1, places))
     automaton.make_automaton()
     return automaton
 
 
-def _blocks(items: list[tuple[str, str]]) -> list[tuple[tuple[str, str], ...]]:
-    """The items in groups for one automaton each; all but huge benchmarks make a single group."""
-    blocks, room = [[]], AUTOMATON_BYTES
-    for item in sorted(items):
-        if len(item[1]) > room and blocks[-1]:
-            blocks.append([])
-            room = AUTOMATON_BYTES
-        blocks[-1].append(item)
-        room -= len(item[1])
-    return [tuple(block) for block in blocks]
-
-
-def _scan(normal: bytes, automaton: ahocorasick.Automaton | None) -> tuple[int, list[tuple[int, int]], set[str]]:
-    """Number of words, hit ranges of word numbers in order of their ends, and items found.
+def _scan(
+    normal: bytes, automaton: ahocorasick.Automaton | None, window: int
+) -> tuple[int, list[tuple[int, int]], set[str]]:
+    """Number of words, hit ranges of word numbers, and items found.
 
-    ``normal`` has spaces between words, any number of them.
+    ``normal`` has spaces between words, any number of them. From each seed the words
+    around it are compared as far as a window reaches.
     """
     words = normal.split()
     if not words or automaton is None:
         return len(words), [], set()
     joined = f" {b' '.join(words).decode('latin-1')} "
     hits, items, starts = [], set(), None
-    for end, (length, held) in automaton.iter(joined):
+    for end, (length, places) in automaton.iter(joined):
         if starts is None:
             starts = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32).tolist()
         last = bisect_right(starts, end) - 1
-        hits.append((last - length, last))
-        items.update(held)
+        first = last - length
+        for item, own, at in places:
+            left = right = 0
+            while left < min(window - length, at, first) and own[at - left - 1] == words[first - left - 1]:
+                left += 1
+            most = min(window - length, len(own) - at - length, len(words) - last)
+            while right < most and own[at + length + right] == words[last + right]:
+                right += 1
+            if left + length + right >= min(window, len(own)):
+                hits.append((first - left, last + right))
+                items.add(item)
     return len(words), hits, items
 
 
@@ -104,6 +112,36 @@ def _original(text: bytes, normal: bytes, ranges: list[tuple[int, int]]) -> list
     return [{"start": int(points[edges[2 * a]]), "end": int(points[edges[2 * b - 1]])} for a, b in ranges]
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+#: What is known after some parts of a benchmark: hit ranges of word numbers, and items.
+_PARTLY = "_hit_words array<struct<start:bigint,end:bigint>>, _hit_items array<string>"
+_PARTLY_COLUMNS = ("_hit_words", "_hit_items")
+
+
+def _scan_part(items: DataFrame, window: int, last: bool) -> Callable[..., list[pa.Array]]:
+    """Work on a piece of texts: finds ``items`` beside what earlier parts found; the ``last`` part gives the result."""
+    patterns = items.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, items.collect()))))
+
+    def scan(texts: Texts, words: pa.Array | None = None, held: pa.Array | None = None) -> list[pa.Array]:
+        automaton = _automaton(patterns.value, window)
+        before = zip(words.to_pylist(), held.to_pylist(), strict=True) if words is not None else repeat(([], []))
+        rows = []
+        for original, normal, (ranges, items) in zip(texts.each(), texts.each(_NORMAL[texts.data]), before, strict=False):
+            count, hits, found = _scan(normal, automaton, window)
+            merged = _merge([*((r["start"], r["end"]) for r in ranges), *hits])
+            names = sorted(found.union(items))
+            if last:
+                spans = _original(original, normal, merged) if merged else []
+                rows.append((count, sum(b - a for a, b in merged), names, spans))
+            else:
+                rows.append(([{"start": a, "end": b} for a, b in merged], names))
+        types = (pa.int64(), pa.int64(), pa.list_(pa.string()), _SPANS) if last else (_SPANS, pa.list_(pa.string()))
+        columns = zip(*rows, strict=True) if rows else ([] for _ in types)
+        return [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]
+
+    return scan
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -122,38 +160,26 @@ def find_benchmark_passages(
     with a null id are known as ``null``. Existing columns of these names are
     replaced.
 
-    The benchmark's text is sent to every task and must be at most
-    ``MAX_BENCHMARK_BYTES``. Beyond ``AUTOMATON_BYTES`` texts are scanned for one
-    part of it after the other.
+    Up to ``AUTOMATON_BYTES`` of the benchmark's text make one automaton, and texts are
+    scanned once. A larger benchmark is cut into parts of about that size; the texts are
+    scanned for one part after the other and, with what was found, written to the shared
+    checkpoint folder in between.
     """
     chosen = benchmark.select(
         F.coalesce(F.col(item).cast("string"), F.lit("null")).alias("item"), F.col(item_text).alias("text")
     ).where(F.col("text").isNotNull())
     size = chosen.agg(F.sum(F.octet_length("text") + F.octet_length("item"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; at most {MAX_BENCHMARK_BYTES} are sent to every task")
-    patterns = docs.sparkSession.sparkContext.broadcast(_blocks(list(map(tuple, chosen.collect()))))
-
-    def compute(texts: Texts) -> list[pa.Array]:
-        normals = list(texts.each(_NORMAL[texts.data]))
-        counts, hits, items = [0] * len(texts), [[] for _ in normals], [set() for _ in normals]
-        for block in patterns.value:
-            automaton = _automaton(block, window)
-            for i, normal in enumerate(normals):
-                counts[i], found, held = _scan(normal, automaton)
-                hits[i] += found
-                items[i] |= held
-        rows = []
-        for i, original in enumerate(texts.each()):
-            ranges = _merge(hits[i])
-            spans = _original(original, normals[i], ranges) if ranges else []
-            rows.append((counts[i], sum(b - a for a, b in ranges), sorted(items[i]), spans))
-        columns = zip(*rows, strict=True) if rows else ([], [], [], [])
-        types = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-        return [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]
-
+    parts = max(1, -(-size // AUTOMATON_BYTES))
+    columns = docs.columns if keep is None else keep
+    for part in range(parts):
+        own = chosen.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
+        scan = _scan_part(own, window, last=part == parts - 1)
+        earlier = _PARTLY_COLUMNS if part else ()
+        if part < parts - 1:
+            docs = cut_lineage(add_text_columns(docs, text, scan, _PARTLY, list(dict.fromkeys([*columns, text])), earlier))
+    found = add_text_columns(docs, text, scan, FOUND, columns, earlier)
     hit = F.col("n_hit")
-    return add_text_columns(docs, text, compute, FOUND, keep).withColumn(
+    return found.withColumn(
         "contaminated", (hit > 0) & (MAX_CLEAN_SHARE * hit >= F.col("n_words"))
     )
 

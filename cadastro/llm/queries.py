@@ -105,7 +105,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     folder = new_folder(spark, "warc")
     records = with_revisits(pages, "page_id", "html").select(
-        F.concat(F.lit(_PAGE), F.col("page_id").cast("string")).alias("record_id"),
+        F.concat(F.lit(_PAGE), F.coalesce(F.col("page_id").cast("string"), F.lit("unnamed"))).alias("record_id"),
         F.col("url").alias("target_uri"),
         F.col("html").alias("payload"),
         "payload_sha1",
@@ -114,7 +114,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_warc(records, folder)
     columns = ["record_id", "record_type", "payload_bytes", "payload_digest", "refers_to"]
     return read_warc(spark, folder, columns).select(
-        F.replace("record_id", F.lit(_PAGE)).cast("bigint").alias("page_id"),
+        F.replace("record_id", F.lit(_PAGE)).try_cast("bigint").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",

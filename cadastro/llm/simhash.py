@@ -100,8 +100,9 @@ def near_duplicates(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(key, fingerprint, component_id)`` for each row of ``docs``.
+    """``(key, fingerprint, component_id)`` for each row of ``docs``, after its columns ``keep``.
 
     ``component_id`` is the smallest key that can be reached over links between
     fingerprints at most ``max_distance`` bits apart; equal fingerprints count as
@@ -110,7 +111,7 @@ def near_duplicates(
     but never names one.
     """
     marked = cut_lineage(
-        add_fingerprints(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", ["key"], shingle_words)
+        add_fingerprints(docs.select(*keep, F.col(key).alias("key"), F.col(text).alias("text")), "text", [*keep, "key"], shingle_words)
     )
     # Nodes sort by their smallest key, those without any last, so that a component's smallest node names it.
     first = F.min("key")
@@ -125,7 +126,8 @@ def near_duplicates(
     joined = classes.join(connected_components(links), F.col("own") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "own")["first"].alias("component_id")
     )
-    return marked.join(joined, "fingerprint", "left").select(F.col("key").alias(key), "fingerprint", "component_id")
+    found = marked.join(joined, "fingerprint", "left")
+    return found.select(*keep, F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def hex_fingerprint(value: Column) -> Column:

@@ -26,20 +26,22 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 def add_text_columns(
     docs: DataFrame,
     text: str,
-    compute: Callable[[Texts], list[pa.Array]],
+    compute: Callable[..., list[pa.Array]],
     added: str,
     keep: list[str] | None = None,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """The ``keep`` columns of ``docs`` (default: all) and those that ``compute`` derives from the texts.
 
     ``added`` is the DDL of the new columns; a kept column of the same name gives
-    way to the new one. Each row stays one row.
+    way to the new one. Each row stays one row. ``compute`` also gets the columns ``also``.
     """
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
-    source = docs.select(*kept) if text in kept else docs.select(*kept, text)
+    source = docs.select(*kept, *(c for c in (text, *also) if c not in kept))
     at, width = source.columns.index(text), len(kept)
+    others = [source.columns.index(c) for c in also]
     schema = StructType([source.schema[c] for c in kept] + list(new))
     labels = schema.names
 
@@ -47,7 +49,7 @@ def add_text_columns(
         for batch in batches:
             for piece in pieces(batch, at):
                 yield pa.RecordBatch.from_arrays(
-                    [*piece.columns[:width], *compute(Texts(piece.column(at)))], names=labels
+                    [*piece.columns[:width], *compute(Texts(piece.column(at)), *map(piece.column, others))], names=labels
                 )
 
     return source.mapInArrow(run, schema)

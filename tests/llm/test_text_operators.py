@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cadastro.llm import repeats
+from cadastro.llm import decontamination, repeats
 from cadastro.operators.components import connected_components
 from cadastro.llm.decontamination import find_benchmark_passages
 from cadastro.llm.language_model import discounts, score, train
@@ -58,7 +58,9 @@ def test_repetition(spark):
         assert r.kept == (not failed and len(passages) <= 0.4 * len(words) and longest <= 200)
 
 
-def test_benchmark_passages(spark):
+@pytest.mark.parametrize("automaton_bytes", [4 << 20, 400])
+def test_benchmark_passages(spark, monkeypatch, automaton_bytes):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", automaton_bytes)
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     rng = random.Random(3)
     items = [(i, " ".join(rng.choice(["a", "B", "é", "x-1", "q"]) for _ in range(n))) for i, n in enumerate([0, 1, 2, 5, 13, 14, 30])]
