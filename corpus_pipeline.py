@@ -26,16 +26,18 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    A row that repeats another's id and text goes as well; one without an id stays.
+    A row that repeats another's id and text goes as well; one without an id stays. Rows
+    are told apart by id and text, so that an id used twice costs no other text.
     """
-    groups = near_duplicates(docs)
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return (
-        docs.join(spare, "doc_id", "left_anti")
-        .withColumn("__text", F.xxhash64("text"))
-        .dropDuplicates(["doc_id", "__text"])
-        .select(docs.columns)
-    )
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    groups = near_duplicates(marked, keep=("_text",)).where("doc_id is not null")
+    rows = groups.groupBy("doc_id", "_text").agg(F.first("component_id").alias("kept_id"), F.count("*").alias("n"))
+    spare, repeated = rows.where("doc_id <> kept_id"), rows.where("doc_id = kept_id and n > 1")
+    kept = marked.join(spare, ["doc_id", "_text"], "left_anti")
+    once = kept.join(repeated, ["doc_id", "_text"], "left_anti")
+    # Only the few repeated rows are brought together, not all texts.
+    again = kept.join(repeated, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
