@@ -22,6 +22,10 @@ from cadastro.functions.json_records import (
     variant_fields_schema,
 )
 
+#: Spark setting with the number of partitions over which lines are spread before they are parsed. Set it where
+#: few Parquet row groups or files hold many lines; without it, lines are parsed where they are read.
+PARSE_PARTITIONS = "spark.cadastro.parsePartitions"
+
 OUTCOME = "outcome"
 RECORD = "record"
 ITEMS = "items"
@@ -47,6 +51,9 @@ def parse_once(lines: DataFrame, items: Column) -> DataFrame:
     cannot be pushed beneath it, which would otherwise copy the JSON parse
     into every predicate that mentions a field.
     """
+    partitions = lines.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if partitions:
+        lines = lines.repartition(int(partitions))
     passthrough = [F.col(name) for name in lines.columns]
     generated = lines.select(F.inline(F.array(F.struct(*passthrough, items.alias(ITEMS)))))
     return generated.withColumn(RECORD, single_object(F.col(ITEMS))).drop(ITEMS)
