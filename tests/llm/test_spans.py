@@ -161,6 +161,10 @@ def test_licences_inside_longer_texts(spark):
         notice.format("library", "Lesser ", "2.1"): ["LGPL-2.1"],
         notice.format("program", "Affero ", "3"): ["AGPL-3.0"],
     }
+    for name in ("EPL-2.0", "Artistic-2.0", "Unlicense:text", "Zlib:text", "BSL-1.0", "BSL-1.0:text", "CC0-1.0"):
+        expected[TEMPLATES[name].replace(". ", ".\n\n")] = [name.split(":")[0]]
+    for name in ("CC-BY-4.0", "CC-BY-SA-4.0:work", "CC-BY-NC-4.0:work"):
+        expected[f"We sail. {TEMPLATES[name]} Have fun."] = [name.split(":")[0]]
     rows = [(f"{around}\n\n{body}\n\n{around}", names) for body, names in expected.items()]
     for row in find_licences(spark.createDataFrame(rows, "text string, names array<string>")).collect():
         assert [s.licence for s in row.licences] == row.names, row.text
