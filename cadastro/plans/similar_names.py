@@ -48,26 +48,36 @@ def _key(length: Column, piece: int, text: Column) -> Column:
     return F.xxhash64(length, F.lit(piece), text)
 
 
-def similar_names(names: DataFrame) -> DataFrame:
-    """Pairs ``(born, a, b, distance)`` of distinct ``names(born, name)`` of one date, 1 to ``MAX_EDITS`` edits apart.
+def names_in_reach(filed: DataFrame, sought: DataFrame, group: str, pairs: Column) -> DataFrame:
+    """Pairs ``(group, a, b, distance)`` of names of one ``group``, 1 to ``MAX_EDITS`` edits apart.
 
-    ``a`` is no longer than ``b``.
+    ``a`` is a name of ``filed``, ``b`` one of ``sought``; both have distinct rows
+    ``(group, name)``. ``pairs`` is a condition on ``a`` and ``b`` that must rule out
+    pairs whose ``a`` is longer.
     """
     name, length = F.col("name"), F.length("name")
-    filed = [_key(length, i, F.substring(name, at + 1, size)) for i, (at, size) in enumerate(_pieces(length))]
-    sought = []
+    keys = [_key(length, i, F.substring(name, at + 1, size)) for i, (at, size) in enumerate(_pieces(length))]
+    sought_keys = []
     for shorter in range(MAX_EDITS + 1):
         other = length - shorter
         for i, (at, size) in enumerate(_pieces(other)):
             for shift in range(-MAX_EDITS, MAX_EDITS + 1):
                 inside = (other >= 0) & (at + shift >= 0) & (at + shift + size <= length)
-                sought.append(F.when(inside, _key(other, i, F.substring(name, at + shift + 1, size))))
-    left = names.select("born", name.alias("a"), F.explode(F.array(*filed)).alias("piece"))
-    right = names.select("born", name.alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*sought)))).alias("piece"))
-    ordered = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
-    met = left.join(right, ["born", "piece"]).where(ordered)
+                sought_keys.append(F.when(inside, _key(other, i, F.substring(name, at + shift + 1, size))))
+    left = filed.select(group, name.alias("a"), F.explode(F.array(*keys)).alias("piece"))
+    right = sought.select(group, name.alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*sought_keys)))).alias("piece"))
+    met = left.join(right, [group, "piece"]).where(pairs)
     close = met.withColumn("distance", F.levenshtein("a", "b", MAX_EDITS)).where("distance > 0")
-    return close.select("born", "a", "b", "distance").distinct()
+    return close.select(group, "a", "b", "distance").distinct()
+
+
+def similar_names(names: DataFrame) -> DataFrame:
+    """Pairs ``(born, a, b, distance)`` of distinct ``names(born, name)`` of one date, 1 to ``MAX_EDITS`` edits apart.
+
+    ``a`` is no longer than ``b``.
+    """
+    ordered = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
+    return names_in_reach(names, names, "born", ordered)
 
 
 def similar_people(customers: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ the Spark plans. Date-dependent ones are stated as of 2025-01-01.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro import columns as c
@@ -23,7 +24,7 @@ from cadastro.functions.dates import AsOf, age_in_years
 from cadastro.operators import cleaning as ops
 from cadastro.operators.conform import conform
 from cadastro.operators.enrichment import left_enrich, left_join
-from cadastro.plans import audits, consent_watch, current, load_drift, record_history, retention, segments, similar_names
+from cadastro.plans import audits, city_names, consent_watch, current, load_drift, record_history, refresh, retention, segments, similar_names
 from cadastro.plans import profile as profiles
 from cadastro.plans import staging
 from cadastro.operators.cleaning import fill_missing_flags as mark_missing
@@ -295,6 +296,12 @@ def address_city_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.city_spelling_variants(clean_addresses(spark, tables_dir))
 
 
+def address_city_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt cities with the spelling that each most likely stands for and how
+    sure that is, to be reviewed before addresses are corrected."""
+    return city_names.city_repairs(clean_addresses(spark, tables_dir))
+
+
 def profile_consent_rates_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state and channel, how many customers a campaign can count on: opted
     in, opted out, conflicting or unknown, each channel from its own field."""
@@ -355,24 +362,38 @@ def customer_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _conformed(spark: SparkSession, tables_dir: str, received: Callable[[Column], Column]) -> list[DataFrame]:
+    """Conformed customers, consents and addresses of the records whose time of receipt fulfils a condition."""
+
+    def rows(name: str, time: str) -> DataFrame:
+        return read_table(spark, tables_dir, name).where(received(F.col(time)))
+
+    return [
+        conform(rows(CUSTOMER_RECORDS, "dt_carga"), c.CUSTOMER_MAPPING),
+        conform(consent_records(rows(CONSENT_LINES, c.DT_RECEB)), c.CROSSED_CONSENT_MAPPING),
+        conform(rows(ADDRESS_RECORDS, "dt_carga"), c.ADDRESS_MAPPING),
+    ]
+
+
+def profile_before(spark: SparkSession, tables_dir: str, until: str, as_of: AsOf = None) -> DataFrame:
+    """The profile of the records received before ``until`` (a time with its zone)."""
+    return profiles.customer_profile(*_conformed(spark, tables_dir, lambda t: t < F.lit(until).cast("timestamp")), as_of=as_of)
+
+
 def customer_profile_changes(spark: SparkSession, tables_dir: str, since: str, as_of: AsOf = None) -> DataFrame:
     """Profile rows whose number differs between the records received before
     ``since`` (a time with its zone) and all records, with both numbers."""
-    until = F.lit(since).cast("timestamp")
-
-    def profile(earlier: bool) -> DataFrame:
-        def rows(name: str, received: str) -> DataFrame:
-            table = read_table(spark, tables_dir, name)
-            return table.where(F.col(received) < until) if earlier else table
-
-        return profiles.customer_profile(
-            conform(rows(CUSTOMER_RECORDS, "dt_carga"), c.CUSTOMER_MAPPING),
-            conform(consent_records(rows(CONSENT_LINES, c.DT_RECEB)), c.CROSSED_CONSENT_MAPPING),
-            conform(rows(ADDRESS_RECORDS, "dt_carga"), c.ADDRESS_MAPPING),
-            as_of=as_of,
-        )
+    return current.row_changes(profile_before(spark, tables_dir, since, as_of), customer_profile(spark, tables_dir, as_of))
 
-    return current.row_changes(profile(earlier=True), profile(earlier=False))
+
+def profile_incremental_refresh(
+    spark: SparkSession, tables_dir: str, published: DataFrame, since: str, as_of: AsOf = None
+) -> DataFrame:
+    """The profile of all records, from the one ``published`` of those received before
+    ``since`` (a time with its zone); only customers with later records are computed anew."""
+    arrived = _conformed(spark, tables_dir, lambda t: t >= F.lit(since).cast("timestamp"))
+    extracts = [table(spark, tables_dir) for table in (conform_customers, conform_consents, conform_addresses)]
+    return refresh.refreshed_profile(published, arrived, extracts, as_of)
 
 
 def customer_fuzzy_identity(spark: SparkSession, tables_dir: str) -> DataFrame:

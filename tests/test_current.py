@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadastro import reports
+from tests.oracle import compare
 
 
 def at(text):
@@ -120,3 +122,19 @@ def test_codes_of_one_person(spark):
     assert {r.codigo_cliente: (r.person_code, r.n_codes) for r in rows} == (
         one | {x: (x, 1) for x in "312468"} | {"X": ("X", 2), " X": ("X", 2)}
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_equals_the_whole_profile(spark, data_dir, folder):
+    tables_dir, since = f"{data_dir}/{folder}", "2024-07-01T00:00:00Z"
+    published = reports.profile_before(spark, tables_dir, since, as_of="2024-07-01")
+    refreshed = reports.profile_incremental_refresh(spark, tables_dir, published, since, as_of="2025-01-01")
+    assert compare(refreshed, tables_dir, reports.duckdb_statement("customer_profile")) is None
+
+
+def test_refresh_computes_only_changed_customers(spark, tables):
+    """A mark on the published rows stays with customer 1 and goes with customer 2, who sent a line since."""
+    since = "2024-08-02T00:00:00Z"
+    published = reports.profile_before(spark, tables, since, as_of="2024-08-02").withColumn("cidade", F.lit("mark"))
+    rows = reports.profile_incremental_refresh(spark, tables, published, since, as_of="2025-01-01").collect()
+    assert {(r.codigo_cliente, r.idade, r.cidade == "mark") for r in rows} == {("1", 35, True), ("2", 25, False)}

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadastro import reports
-from cadastro.plans import consent_watch, load_drift, record_history, segments, similar_names
+from cadastro.plans import city_names, consent_watch, load_drift, record_history, segments, similar_names
 from cadastro.sources.tables import read_table
 
 LINES = "nm_arquivo string, nr_linha bigint, dt_receb timestamp, tx_linha string"
@@ -187,3 +187,21 @@ def test_a_record_that_returns_starts_a_new_period(spark):
         (times[1], times[3], False, "F", "1"), (times[3], times[4], False, "M", "1"), (times[4], None, True, "F", "1")
     ]
     assert {(r.uf, r.cidade, r.flag_lgpd_sms) for r in found} == {("-2", "A", -1)}
+
+
+def test_misspelt_cities(spark):
+    """Rare names go to a frequent one in reach; short names, other states and chains of repairs don't."""
+    counts = {
+        ("SP", "São Carlos"): 500, ("sp ", "SAO  CARLOS"): 3, ("SP", "Sao Carlo"): 2, ("SP", "São Crlaos"): 1, ("RJ", "São Carlo"): 2,
+        ("SP", "São Marlos"): 25, ("SP", "São Marlis"): 1,
+        ("SP", "Itu"): 100, ("SP", "Ito"): 1, ("SP", "-2"): 90, ("-2", "Itu"): 1, ("SP", "\t"): 5,
+        ("MG", "Belo Horizonte"): 60, ("MG", "Bleo Horizonte"): 1,
+    }
+    rows = [(str(i), city, uf) for (uf, city), n in counts.items() for i in range(n)]
+    found = city_names.city_repairs(spark.createDataFrame(rows, "codigo_cliente string, cidade string, uf string"))
+    assert rows_of(found) == [
+        ("MG", "Bleo Horizonte", 1, "Belo Horizonte", 2, round(60 / 61, 4)),
+        ("SP", "SAO  CARLOS", 3, "São Carlos", 0, 1.0),
+        ("SP", "Sao Carlo", 2, "São Carlos", 1, round(503 / 505, 4)),
+        ("SP", "São Marlos", 25, "São Carlos", 1, round(503 / 528, 4)),
+    ]
