@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastro import columns as c
+from cadastro.operators.lineage import cut_lineage
 from cadastro.plans.similar_names import MAX_EDITS, names_in_reach, plain_name
 
 #: A name stands for another one only if that has at least so many times its rows.
@@ -28,7 +29,8 @@ def city_repairs(addresses: DataFrame) -> DataFrame:
     its own included. Missing and blank cities and states take no part.
     """
     uf = F.upper(F.btrim(F.regexp_replace(c.UF, r"[\s\p{Z}]+", " ")))
-    spellings = (
+    # Small beside the addresses and read several times below.
+    spellings = cut_lineage(
         addresses.where(f"{c.CIDADE} <> '{c.SOURCE_NULL_TEXT}' and {c.UF} <> '{c.SOURCE_NULL_TEXT}'")
         .groupBy(uf.alias("uf"), c.CIDADE)
         .agg(F.count("*").alias("n_rows"))
