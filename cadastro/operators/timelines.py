@@ -1,21 +1,40 @@
 """States over time, one line of events per key.
 
-Each step works within days first and joins the days up afterwards, so that a key with
-very many events is never sorted in one task. Events without a time come before all others.
+Events are sorted key by key. Keys with very many events work within days first and join the
+days up afterwards (``daily``), which moves the events several times but never sorts a whole
+key in one task. ``by_key_size`` tells the two kinds apart. Events without a time come
+before all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cadastro.operators.lineage import cut_lineage
+
+#: Events from which a key's are worked on day by day.
+LARGE_KEY = 500_000
 _DAY = "_day"
 
 
-def running_max(events: DataFrame, keys: Sequence[str], at: str, names: Sequence[str]) -> DataFrame:
+def by_key_size(events: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``work(events, daily)`` for the keys with few events and, with ``daily`` true, for those with ``LARGE_KEY`` or more."""
+    counts = events.groupBy(key).agg(F.count("*").alias("_n"))
+    large = cut_lineage(counts.where(F.col("_n") >= LARGE_KEY).select(key))
+    if large.isEmpty():
+        return work(events, False)
+    few, many = (events.join(F.broadcast(large), key, how) for how in ("left_anti", "left_semi"))
+    return work(few, False).unionByName(work(many, True))
+
+
+def running_max(events: DataFrame, keys: Sequence[str], at: str, names: Sequence[str], daily: bool = True) -> DataFrame:
     """``events``, one for each key and time, with the greatest value so far in each of the columns ``names``; nulls don't count."""
+    if not daily:
+        so_far = _in_order(keys, at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return events.withColumns({n: F.max(n).over(so_far) for n in names})
     events = events.withColumn(_DAY, F.date_trunc("day", at))
     in_day, over_days = _windows(keys, at)
     earlier = over_days.rowsBetween(Window.unboundedPreceding, -1)
@@ -25,12 +44,16 @@ def running_max(events: DataFrame, keys: Sequence[str], at: str, names: Sequence
     return _by_day(events, days, keys).withColumns(so_far).drop(_DAY, *(f"_before_{n}" for n in names))
 
 
-def periods(states: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+def periods(states: DataFrame, keys: Sequence[str], at: str, value: str, daily: bool = True) -> DataFrame:
     """Of ``states``, one for each key and time, those that differ from the one before, with ``valid_until``.
 
     ``value`` must not be null itself; use a struct for several values or values that can
     be. ``valid_until`` is the time of the next difference, null for the last.
     """
+    if not daily:
+        line = _in_order(keys, at)
+        changes = states.withColumn("_earlier", F.lag(value).over(line)).where(f"_earlier is null or _earlier <> {value}")
+        return changes.drop("_earlier").withColumn("valid_until", F.lead(at).over(line))
     states = states.withColumn(_DAY, F.date_trunc("day", at))
     in_day, over_days = _windows(keys, at)
     ends = states.groupBy(*keys, _DAY).agg(F.max(F.struct(at, value))[value].alias("_last"))
@@ -44,9 +67,12 @@ def periods(states: DataFrame, keys: Sequence[str], at: str, value: str) -> Data
     return _by_day(changes, starts, keys).withColumn("valid_until", until).drop(_DAY, "_after")
 
 
+def _in_order(keys: Sequence[str], at: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.col(at).asc_nulls_first())
+
+
 def _windows(keys: Sequence[str], at: str) -> tuple[WindowSpec, WindowSpec]:
-    in_day = Window.partitionBy(*keys, _DAY).orderBy(F.col(at).asc_nulls_first())
-    return in_day, Window.partitionBy(*keys).orderBy(F.col(_DAY).asc_nulls_first())
+    return _in_order([*keys, _DAY], at), _in_order(keys, _DAY)
 
 
 def _by_day(rows: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:

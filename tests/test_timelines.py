@@ -1,0 +1,30 @@
+"""States over time: how often the events are moved, and that keys of any size give the same rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from cadastro import reports
+from cadastro.operators import timelines
+
+#: Each report with the most shuffles that it may take.
+REPORTS = {
+    "consent history": (reports.profile_consent_history, 2),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_events_are_moved_few_times(spark, data_dir, name):
+    report, most = REPORTS[name]
+    plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= most
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_large_keys_give_the_same_rows(spark, data_dir, monkeypatch, name):
+    def rows():
+        return sorted(map(str, REPORTS[name][0](spark, f"{data_dir}/odd").collect()))
+
+    expected = rows()
+    monkeypatch.setattr(timelines, "LARGE_KEY", 3)
+    assert rows() == expected
