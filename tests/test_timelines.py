@@ -10,6 +10,7 @@ from cadastro.operators import timelines
 #: Each report with the most shuffles that it may take.
 REPORTS = {
     "consent history": (reports.profile_consent_history, 2),
+    "golden records": (lambda spark, tables: reports._golden_records(spark, tables, "2025-01-01"), 5),
 }
 
 
