@@ -6,6 +6,7 @@ import pytest
 
 from cadastro import reports
 from cadastro.operators import timelines
+from cadastro.plans import segments
 
 #: Each report with the most shuffles that it may take.
 REPORTS = {
@@ -29,3 +30,16 @@ def test_large_keys_give_the_same_rows(spark, data_dir, monkeypatch, name):
     expected = rows()
     monkeypatch.setattr(timelines, "LARGE_KEY", 3)
     assert rows() == expected
+
+
+def test_segments_move_events_few_times(spark, data_dir, monkeypatch):
+    """The segments' counts are stored once, so the plan is looked at where that happens."""
+    plans, store = [], segments.cut_lineage
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(segments, "cut_lineage", stored)
+    reports.profile_segments(spark, f"{data_dir}/sf0.001", as_of="2025-01-01")
+    assert plans[0].count("Exchange hashpartitioning") <= 6
