@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadastro import columns as c
 from cadastro.functions.text import strip_spaces
-from cadastro.operators.timelines import periods, running_max
+from cadastro.operators.timelines import by_key_size, periods, running_max
 from cadastro.plans.current import CHANNELS
 
 _LOADED = "dt_carga"
@@ -41,8 +41,6 @@ def record_periods(customers: DataFrame, addresses: DataFrame, statements: DataF
     consents = statements.select(c.CODIGO_CLIENTE, "valid_from", *(state.cast(_FLAG).alias(flag) for flag, state in flags.items()))
     events = people.unionByName(places, allowMissingColumns=True).unionByName(consents, allowMissingColumns=True)
     parts = [n for n in events.columns if n not in (c.CODIGO_CLIENTE, "valid_from")]
-    moments = events.groupBy(c.CODIGO_CLIENTE, "valid_from").agg(*(F.max(n).alias(n) for n in parts))
-    states = running_max(moments, [c.CODIGO_CLIENTE], "valid_from", parts).where("is_customer")
 
     unknown, no_row, no_flag = F.lit(c.SOURCE_NULL_TEXT), F.lit(c.NO_MATCH_TEXT), F.lit(c.NO_MATCH_NUMBER)
 
@@ -60,5 +58,12 @@ def record_periods(customers: DataFrame, addresses: DataFrame, statements: DataF
         F.coalesce(F.col(c.N_EST_CVL)[c.N_EST_CVL].cast("string"), unknown).alias(c.ESTADO_CIVIL),
         *(flag(n) for n in (c.FLAG_LGPD_CALL, c.FLAG_LGPD_SMS, c.FLAG_LGPD_EMAIL, c.FLAG_LGPD_PUSH)),
     )
-    held = periods(states.select(c.CODIGO_CLIENTE, "valid_from", record.alias("record")), [c.CODIGO_CLIENTE], "valid_from", "record")
+
+    def changes(events: DataFrame, daily: bool) -> DataFrame:
+        moments = events.groupBy(c.CODIGO_CLIENTE, "valid_from").agg(*(F.max(n).alias(n) for n in parts))
+        states = running_max(moments, [c.CODIGO_CLIENTE], "valid_from", parts, daily).where("is_customer")
+        records = states.select(c.CODIGO_CLIENTE, "valid_from", record.alias("record"))
+        return periods(records, [c.CODIGO_CLIENTE], "valid_from", "record", daily)
+
+    held = by_key_size(events, c.CODIGO_CLIENTE, changes)
     return held.select(c.CODIGO_CLIENTE, "valid_from", "valid_until", F.col("valid_until").isNull().alias("is_current"), "record.*")

@@ -12,6 +12,7 @@ from cadastro.plans import segments
 REPORTS = {
     "consent history": (reports.profile_consent_history, 2),
     "golden records": (lambda spark, tables: reports._golden_records(spark, tables, "2025-01-01"), 5),
+    "record history": (reports.customer_record_history, 2),
 }
 
 
