@@ -7,12 +7,22 @@ import pytest
 from cadastro import reports
 from cadastro.operators import timelines
 from cadastro.plans import segments
+from cadastro.sources.tables import ADDRESS_RECORDS, read_table
+
+
+def _contacts(spark, tables_dir):
+    """An audit that takes each address load for a text message; made up for the test."""
+    loads = read_table(spark, tables_dir, ADDRESS_RECORDS)
+    contacts = loads.selectExpr("v_id_cli as codigo_cliente", "'sms' as channel", "dt_carga as sent_at")
+    return reports.contact_consent_audit(spark, tables_dir, contacts)
+
 
 #: Each report with the most shuffles that it may take.
 REPORTS = {
     "consent history": (reports.profile_consent_history, 2),
     "golden records": (lambda spark, tables: reports._golden_records(spark, tables, "2025-01-01"), 5),
     "record history": (reports.customer_record_history, 2),
+    "contact audit": (_contacts, 2),
 }
 
 
