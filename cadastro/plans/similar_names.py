@@ -1,9 +1,11 @@
 """Double registrations whose names were typed differently.
 
 Names at most ``MAX_EDITS`` edits apart are found without comparing all pairs: cut into one
-piece more than that, a name has at least one piece that the other holds unchanged, shifted
-by no more places than there are edits. So names of one birth date are filed under their
-pieces, and looked up by all pieces of their own that could be such a one.
+piece more than that, a name has at least one piece that the other holds unchanged. The first
+piece up to whose end there are no more edits than pieces before it is such a one: piece ``i``
+(from 0) then has ``i`` edits before it and at most ``MAX_EDITS - i`` after it, which limits how far
+it can be shifted. So names of one birth date are filed under their pieces, and looked up by
+all pieces of their own that could be such a one.
 """
 
 from __future__ import annotations
@@ -61,12 +63,14 @@ def names_in_reach(filed: DataFrame, sought: DataFrame, group: str, pairs: Colum
     for shorter in range(MAX_EDITS + 1):
         other = length - shorter
         for i, (at, size) in enumerate(_pieces(other)):
-            for shift in range(-MAX_EDITS, MAX_EDITS + 1):
+            after = MAX_EDITS - i
+            for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
                 inside = (other >= 0) & (at + shift >= 0) & (at + shift + size <= length)
                 sought_keys.append(F.when(inside, _key(other, i, F.substring(name, at + shift + 1, size))))
     left = filed.select(group, name.alias("a"), F.explode(F.array(*keys)).alias("piece"))
     right = sought.select(group, name.alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*sought_keys)))).alias("piece"))
-    met = left.join(right, [group, "piece"]).where(pairs)
+    # Each name has many pieces, so these tables are far larger than those whose size Spark knows when it picks a join.
+    met = left.join(right.hint("merge"), [group, "piece"]).where(pairs)
     close = met.withColumn("distance", F.levenshtein("a", "b", MAX_EDITS)).where("distance > 0")
     return close.select(group, "a", "b", "distance").distinct()
 

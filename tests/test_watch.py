@@ -189,6 +189,12 @@ def test_a_record_that_returns_starts_a_new_period(spark):
     assert {(r.uf, r.cidade, r.flag_lgpd_sms) for r in found} == {("-2", "A", -1)}
 
 
+def test_names_in_reach_are_not_sent_to_every_task(spark):
+    """A name's many pieces are joined by a shuffle even if the names themselves look small."""
+    names = spark.createDataFrame([(dt.date(1990, 1, 1), "ana"), (dt.date(1990, 1, 1), "anna")], "born date, name string")
+    assert "Broadcast" not in similar_names.similar_names(names)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_misspelt_cities(spark):
     """Rare names go to a frequent one in reach; short names, other states and chains of repairs don't."""
     counts = {
