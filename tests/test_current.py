@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadastro import reports
+from cadastro.operators import timelines
+from cadastro.plans import segments
+from cadastro.sources.tables import ADDRESS_RECORDS, read_table
 from tests.oracle import compare
 
 
@@ -138,3 +141,49 @@ def test_refresh_computes_only_changed_customers(spark, tables):
     published = reports.profile_before(spark, tables, since, as_of="2024-08-02").withColumn("cidade", F.lit("mark"))
     rows = reports.profile_incremental_refresh(spark, tables, published, since, as_of="2025-01-01").collect()
     assert {(r.codigo_cliente, r.idade, r.cidade == "mark") for r in rows} == {("1", 35, True), ("2", 25, False)}
+
+
+def text_messages(spark, tables_dir):
+    """An audit that takes each address load for a text message; made up for the test."""
+    loads = read_table(spark, tables_dir, ADDRESS_RECORDS)
+    contacts = loads.selectExpr("v_id_cli as codigo_cliente", "'sms' as channel", "dt_carga as sent_at")
+    return reports.contact_consent_audit(spark, tables_dir, contacts)
+
+
+#: Each report with the most shuffles that it may take.
+REPORTS = {
+    "consent history": (reports.profile_consent_history, 2),
+    "golden records": (lambda spark, tables: reports._golden_records(spark, tables, "2025-01-01"), 5),
+    "record history": (reports.customer_record_history, 2),
+    "contact audit": (text_messages, 2),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_events_are_moved_few_times(spark, tables, name):
+    report, most = REPORTS[name]
+    plan = report(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= most
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_large_keys_give_the_same_rows(spark, tables, monkeypatch, name):
+    def rows():
+        return sorted(map(str, REPORTS[name][0](spark, tables).collect()))
+
+    expected = rows()
+    monkeypatch.setattr(timelines, "LARGE_KEY", 3)
+    assert rows() == expected
+
+
+def test_segments_move_events_few_times(spark, tables, monkeypatch):
+    """The segments' counts are stored once, so the plan is looked at where that happens."""
+    plans, store = [], segments.cut_lineage
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(segments, "cut_lineage", stored)
+    reports.profile_segments(spark, tables, as_of="2025-01-01")
+    assert plans[0].count("Exchange hashpartitioning") <= 6
