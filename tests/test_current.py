@@ -166,6 +166,12 @@ def test_events_are_moved_few_times(spark, tables, name):
     assert plan.count("Exchange hashpartitioning") <= most
 
 
+def test_golden_records_move_each_consent_line_once(spark, tables):
+    """One shuffle each for the customers, their addresses and their consents."""
+    plan = REPORTS["golden records"][0](spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_large_keys_give_the_same_rows(spark, tables, monkeypatch, name):
     def rows():
