@@ -192,4 +192,4 @@ def test_segments_move_events_few_times(spark, tables, monkeypatch):
 
     monkeypatch.setattr(segments, "cut_lineage", stored)
     reports.profile_segments(spark, tables, as_of="2025-01-01")
-    assert plans[0].count("Exchange hashpartitioning") <= 6
+    assert plans[0].count("Exchange hashpartitioning") <= 4
