@@ -57,7 +57,8 @@ def erase_unseen(extracts: dict[str, DataFrame], cutoff: str) -> tuple[DataFrame
     )
     customers = seen.groupBy(_OWNER).agg(F.max(_SEEN).alias("last_seen"), *(F.sum(n).alias(n) for n in counts))
     log = cut_lineage(customers.where(F.col("last_seen") < limit).withColumnRenamed(_OWNER, c.CODIGO_CLIENTE))
-    gone = log.where(f"{c.CODIGO_CLIENTE} is not null").select(F.col(c.CODIGO_CLIENTE).alias(_OWNER))
+    # Only the erased codes are held in memory: sorting would take in all rows of a customer at once.
+    gone = log.where(f"{c.CODIGO_CLIENTE} is not null").select(F.col(c.CODIGO_CLIENTE).alias(_OWNER)).hint("shuffle_hash")
     kept = {
         name: rows.join(gone, _OWNER, "left_anti")
         .where(F.col(_OWNER).isNotNull() | F.col(_SEEN).isNull() | (F.col(_SEEN) >= limit))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadastro import reports
-from cadastro.plans import city_names, consent_watch, load_drift, record_history, segments, similar_names
+from cadastro.plans import city_names, consent_watch, load_drift, record_history, retention, segments, similar_names
 from cadastro.sources.tables import read_table
 
 LINES = "nm_arquivo string, nr_linha bigint, dt_receb timestamp, tx_linha string"
@@ -136,6 +136,19 @@ def test_what_remains_after_erasure(spark, data_dir, scratch):
     assert reports.customer_retention_erasure(spark, f"{scratch}/kept", f"{scratch}/again", cutoff).isEmpty()
 
 
+def test_erasure_sorts_no_extract(spark, data_dir):
+    """A customer can have more rows than a task can sort in memory, so only the erased codes are held there."""
+    extracts = {name: read_table(spark, f"{data_dir}/sf0.001", name) for name in retention.EXTRACTS}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, kept = retention.erase_unseen(extracts, "2024-01-01T00:00:00Z")
+        plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in kept.values()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert all("ShuffledHashJoin" in plan and "Sort " not in plan for plan in plans)
+
+
 def edits(a, b):
     above = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
