@@ -215,13 +215,23 @@ def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
     return None if row is None else row["upto"]
 
 
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Each code's rows from its latest batch.
+
+    The latest batch per code comes from an aggregation with map-side
+    combining; the semi join keeps the rows and lets adaptive execution split
+    a hot code's partition. There is a row for every code, so these are joined
+    by a shuffle and not sent to each task.
+    """
+    latest = rows.groupBy(c.CODIGO_CLIENTE).agg(F.max(BATCH_ID).alias(BATCH_ID)).hint("shuffle_hash")
+    return rows.join(latest, [c.CODIGO_CLIENTE, BATCH_ID], "left_semi").select(*c.PROFILE_COLUMNS)
+
+
 def current_profile(spark: SparkSession, root: str) -> DataFrame:
     """The profile as it stands: each code's rows from its latest batch.
 
     Reads the newest snapshot, standing for its last batch, plus the batches
-    written after it. The latest batch per code comes from an aggregation
-    with map-side combining; the semi join keeps the rows and lets adaptive
-    execution split a hot code's partition.
+    written after it.
     """
     paths = _paths(root)
     rows = spark.read.parquet(paths["profile"])
@@ -229,8 +239,7 @@ def current_profile(spark: SparkSession, root: str) -> DataFrame:
     if upto is not None:
         snapshot = spark.read.parquet(f"{paths['snapshots']}/upto={upto}").withColumn(BATCH_ID, F.lit(upto))
         rows = snapshot.unionByName(rows.where(F.col(BATCH_ID) > upto))
-    latest = rows.groupBy(c.CODIGO_CLIENTE).agg(F.max(BATCH_ID).alias(BATCH_ID))
-    return rows.join(latest, [c.CODIGO_CLIENTE, BATCH_ID], "left_semi").select(*c.PROFILE_COLUMNS)
+    return _latest_rows(rows)
 
 
 def _newest_batch(rows: DataFrame) -> int | None:
@@ -259,9 +268,7 @@ def compact_profile(spark: SparkSession, root: str) -> int | None:
     if previous is not None:
         snapshot = spark.read.parquet(f"{paths['snapshots']}/upto={previous}").withColumn(BATCH_ID, F.lit(previous))
         bounded = snapshot.unionByName(bounded.where(F.col(BATCH_ID) > previous))
-    latest = bounded.groupBy(c.CODIGO_CLIENTE).agg(F.max(BATCH_ID).alias(BATCH_ID))
-    current = bounded.join(latest, [c.CODIGO_CLIENTE, BATCH_ID], "left_semi").select(*c.PROFILE_COLUMNS)
-    current.write.mode("overwrite").parquet(f"{paths['snapshots']}/upto={upto}")
+    _latest_rows(bounded).write.mode("overwrite").parquet(f"{paths['snapshots']}/upto={upto}")
     # The mark is written last: a snapshot without it is ignored by readers.
     spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{paths['snapshots']}/_complete")
     return upto
@@ -289,6 +296,9 @@ def start_profile_stream(
     schemas = {"customers": clean_customers(customers).schema, "addresses": clean_addresses(addresses).schema}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each table that is sent to every task passes through the driver, and there is no end of batches.
+        # The session is the stream's own copy.
+        batch.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         apply_consent_sets(batch.sparkSession, root, batch, batch_id, settings, schemas)
 
     writer = (

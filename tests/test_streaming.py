@@ -149,3 +149,21 @@ def test_small_batch_reads_only_the_buckets_of_its_codes(spark, scratch, conform
     assert len(settings["customer_buckets"]) > 1
     expected = batch_profile(spark, RELEASES[0][:1], customers, addresses)
     assert rows_of(current_profile(spark, scratch)) == rows_of(expected)
+
+
+def test_batches_send_no_table_through_the_driver(spark, scratch, conformed, monkeypatch):
+    """Only the salts of hot codes, which are few, go to every task: to both sides of both joins."""
+    plans, write_batch = {}, profile_stream._write_batch
+
+    def recorded(df, path, batch_id):
+        plans[batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        write_batch(df, path, batch_id)
+
+    monkeypatch.setattr(profile_stream, "_write_batch", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    incoming, root = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    release(incoming, 0, RELEASES[0])
+    start_profile_stream(spark, root, *conformed, incoming, as_of="2025-01-01", available_now=True, buckets=4).awaitTermination()
+    assert plans[0].count("BroadcastHashJoin") == 4
+    assert "Broadcast" not in current_profile(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
