@@ -33,6 +33,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +85,22 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+@contextmanager
+def _joined_by_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark send no table to every task because its files look small.
+
+    Staged rows take many times their files' size in memory, and each such table
+    passes through the driver.
+    """
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write_bucketed(df: DataFrame, path: str, buckets: int) -> None:
     """A folder per bucket, rows sorted by code for row-group skipping. Large
     buckets are written by several tasks, small ones share a task."""
@@ -140,7 +158,8 @@ def initialise_profile_store(
         [], "codigo_cliente string, flag_lgpd_call int, flag_lgpd_sms int, flag_lgpd_email int, flag_lgpd_push int"
     )
     initial = profile_from_staging(staged_customers, no_consents, staged_addresses, as_of=resolved)
-    _write_batch(initial, paths["profile"], INITIAL_BATCH)
+    with _joined_by_shuffles(spark):
+        _write_batch(initial, paths["profile"], INITIAL_BATCH)
     # The settings table is written last: its presence marks a complete store.
     settings = {
         "as_of": resolved,
@@ -202,7 +221,8 @@ def apply_consent_sets(
         staged("addresses", settings["address_buckets"]),
         as_of=settings["as_of"],
     )
-    _write_batch(rows, paths["profile"], batch_id)
+    with _joined_by_shuffles(spark):
+        _write_batch(rows, paths["profile"], batch_id)
 
 
 def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
@@ -296,9 +316,6 @@ def start_profile_stream(
     schemas = {"customers": clean_customers(customers).schema, "addresses": clean_addresses(addresses).schema}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each table that is sent to every task passes through the driver, and there is no end of batches.
-        # The session is the stream's own copy.
-        batch.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         apply_consent_sets(batch.sparkSession, root, batch, batch_id, settings, schemas)
 
     writer = (

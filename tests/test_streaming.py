@@ -165,5 +165,6 @@ def test_batches_send_no_table_through_the_driver(spark, scratch, conformed, mon
     release(incoming, 0, RELEASES[0])
     start_profile_stream(spark, root, *conformed, incoming, as_of="2025-01-01", available_now=True, buckets=4).awaitTermination()
     assert plans[0].count("BroadcastHashJoin") == 4
+    assert plans[-1].count("BroadcastHashJoin") <= 4
     assert "Broadcast" not in current_profile(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
