@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cadastro.operators.lineage import cut_lineage
@@ -67,6 +67,25 @@ def periods(states: DataFrame, keys: Sequence[str], at: str, value: str, daily:
     return _by_day(changes, starts, keys).withColumn("valid_until", until).drop(_DAY, "_after")
 
 
+def periods_of_each(states: DataFrame, key: str, at: str, names: Sequence[str]) -> DataFrame:
+    """``states``, one for each key and time, with the periods of several values that change on their own.
+
+    Each of the columns ``names`` becomes a struct ``(value, valid_until)`` where it differs from
+    its last known value, and null elsewhere. All of them share one sort of ``states``.
+    """
+    line = _in_order([key], at)
+    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
+    known = {n: F.when(~F.col(n).eqNullSafe(F.last(n, ignorenulls=True).over(earlier)), F.col(n)) for n in names}
+
+    def until(name: str) -> Column:
+        change = f"case when {name} is not null then {at} end"
+        return F.expr(f"lead({change}) ignore nulls over (partition by {key} order by {at} asc nulls first)")
+
+    changes = states.withColumns(known).withColumns({f"_until_{n}": until(n) for n in names})
+    both = {n: F.when(F.col(n).isNotNull(), F.struct(F.col(n).alias("value"), F.col(f"_until_{n}").alias("valid_until"))) for n in names}
+    return changes.withColumns(both).drop(*(f"_until_{n}" for n in names))
+
+
 def _in_order(keys: Sequence[str], at: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.col(at).asc_nulls_first())
 

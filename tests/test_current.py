@@ -172,6 +172,12 @@ def test_golden_records_move_each_consent_line_once(spark, tables):
     assert plan.count("Exchange hashpartitioning") <= 3
 
 
+def test_consents_are_sorted_before_they_become_a_row_per_channel(spark, tables):
+    """Operators are listed from the last to the first."""
+    plan = reports.profile_consent_history(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Window") < plan.index("Sort [")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_large_keys_give_the_same_rows(spark, tables, monkeypatch, name):
     def rows():
