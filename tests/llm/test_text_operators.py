@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -236,7 +237,7 @@ def test_a_passage_of_most_documents_is_no_burden_for_one_task(spark):
     assert most <= 40
 
 
-@pytest.mark.parametrize(("settings", "min_count"), [({}, 1), ({"min_count": 2}, 2)])
+@pytest.mark.parametrize(("settings", "min_count"), [({}, 1), ({"min_count": 2}, 2), ({"bucket_tokens": 12}, 1), ({"bucket_tokens": 12, "min_count": 2}, 2)])
 def test_scores_and_normalised_backoff(spark, scratch, settings, min_count):
     texts = ["a b a b c", "A b d", "b a", "a a a b", "c a b a b", None, "q"] * 3 + ["d c a"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOC)
@@ -312,6 +313,14 @@ def test_held_out_texts_score_better_than_by_word_counts(spark, data_dir, scratc
     assert total[0] > total[1]
 
 
+def test_a_model_takes_few_bytes_for_each_token(spark, scratch):
+    rng = random.Random(11)
+    texts = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000))) for i in range(100)]
+    model = train(spark.createDataFrame(texts, DOC).coalesce(1), f"{scratch}/model")
+    stored = sum(f.stat().st_size for f in Path(model.folder).rglob("*.parquet"))
+    assert stored < 15 * model.tokens
+
+
 def test_rare_grams_are_joined(spark, scratch):
     """Scores don't depend on which grams are common enough to be looked up without a join."""
     docs = spark.createDataFrame([(i, f"common word{i % 7} common") for i in range(40)], DOC)
